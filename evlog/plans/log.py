@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evlog.functions import json as J
 from evlog.functions.labels import KIND_TYPES
+from evlog.operators.flatten import CATALOG_COLUMNS, ORDER_COLUMNS, flatten_catalog, flatten_orders
 from evlog.operators.log import IDENTITY, LOG_COLUMNS, dedupe_log, latest_by, with_occurred_date
 from evlog.operators.scan import last_before
 from evlog.sources import read_table
@@ -91,3 +92,15 @@ def quarantine(rows: DataFrame) -> DataFrame:
              .when(F.col("is_reset"), F.when(F.col("is_error"), "faulted").otherwise("ok"))
              .otherwise("skipped"))
     return scanned.select("ingest_seq", "entity_type", "entity_id", state.alias("state"))
+
+
+def rebuild_order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat order table: one typed row per de-duplicated order event of the log."""
+    log = read_table(spark, data_dir, "change_log")
+    return flatten_orders(dedupe_log(log)).select(*ORDER_COLUMNS)
+
+
+def rebuild_catalog_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat catalog table: one typed row per de-duplicated catalog event of the log."""
+    log = read_table(spark, data_dir, "change_log")
+    return flatten_catalog(dedupe_log(log)).select(*CATALOG_COLUMNS)
