@@ -62,4 +62,4 @@ def type_label(key: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """Null, empty or white space only."""
-    return c.isNull() | (F.length(F.regexp_replace(c, r"^\s+", "")) == 0)
+    return F.coalesce(c.rlike(r"(?U)^\s*$"), F.lit(True))
