@@ -21,6 +21,14 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on keys where a null key matches a null key (rows of a null key form one group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequence[str],
                 inclusive: bool = False, tie: Sequence[str] = (), block: int = BLOCK,
                 suffix: str = "_last") -> DataFrame:
@@ -46,7 +54,7 @@ def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequenc
     w_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, blk, *[F.last(F.col(f"_b_{m}"), ignorenulls=True).over(w_blocks)
                                            .alias(f"_c_{m}") for m in markers])
-    out = staged.join(carry, on=[*keys, blk], how="left")
+    out = _join_null_safe(staged, carry, [*keys, blk], "left")
     for m in markers:
         out = out.withColumn(f"{m}{suffix}", F.coalesce(F.col(f"_in_{m}"), F.col(f"_c_{m}")))
     return out.drop(blk, *[f"_in_{m}" for m in markers], *[f"_c_{m}" for m in markers])
@@ -69,7 +77,7 @@ def blocked_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     counts = staged.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("_n"))
     w_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, blk, F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)).alias("_offset"))
-    return (staged.join(offsets, on=[*keys, blk], how="inner")
+    return (_join_null_safe(staged, offsets, [*keys, blk], "inner")
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
             .drop(blk, "_local", "_offset"))
 
