@@ -31,12 +31,13 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequence[str],
                 inclusive: bool = False, tie: Sequence[str] = (), block: int = BLOCK,
-                suffix: str = "_last") -> DataFrame:
+                suffix: str = "_last", null_keys: bool = True) -> DataFrame:
     """For every row, the last non-null value of each marker column among earlier rows of its key.
 
     Rows are ordered by `order` (an integer column) then `tie`; `inclusive`
     also counts the row itself.  Markers are usually structs, so that a marker
     holding a null value still counts as set.  Adds `<marker><suffix>` columns.
+    `null_keys=False` promises keys are never null and allows a plain equi-join.
     """
     keys = list(keys)
     blk = "_blk"
@@ -54,7 +55,8 @@ def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequenc
     w_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, blk, *[F.last(F.col(f"_b_{m}"), ignorenulls=True).over(w_blocks)
                                            .alias(f"_c_{m}") for m in markers])
-    out = _join_null_safe(staged, carry, [*keys, blk], "left")
+    out = (_join_null_safe(staged, carry, [*keys, blk], "left") if null_keys
+           else staged.join(carry, [*keys, blk], "left"))
     for m in markers:
         out = out.withColumn(f"{m}{suffix}", F.coalesce(F.col(f"_in_{m}"), F.col(f"_c_{m}")))
     return out.drop(blk, *[f"_in_{m}" for m in markers], *[f"_c_{m}" for m in markers])
