@@ -8,11 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "evlog", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, no UI."""
+def build_session(master: str = "local[*]", app: str = "evlog", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings every job here assumes: UTC, AQE on, no UI.
+
+    In local mode the driver heap is the executors' heap too, so it is sized here.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -166,3 +166,87 @@ def fold_catalogs(rows):
             out.append((entity_id, version, st["name"], st["description"], st["city"], st["country"],
                         tuple(tuple(a) for a in st["att"])))
     return out
+
+
+def _num(d, *path):
+    for p in path:
+        if not isinstance(d, dict):
+            return None
+        d = d.get(p)
+    return float(d) if isinstance(d, (int, float)) and not isinstance(d, bool) else None
+
+
+def _bad_item(x):
+    return ((_i(x, "quantity") or 0) <= 0) or ((_num(x, "unitPrice", "amount") or 0) <= 0) or blank(_s(x, "sku"))
+
+
+def _bad_address(d, key):
+    return any(blank(_s(d, key, f)) for f in ("street", "city", "country"))
+
+
+def _invalid(k, d):
+    if k == "OrderCreated":
+        items = d.get("lineItems") if isinstance(d.get("lineItems"), list) else []
+        return (blank(_s(d, "customer", "email")) or blank(_s(d, "customer", "segment"))
+                or _bad_address(d, "shippingAddress") or any(_bad_item(x) for x in items))
+    if k == "OrderCustomerEmailChanged":
+        return blank(_s(d, "newEmail"))
+    if k == "OrderShippingAddressChanged":
+        return _bad_address(d, "newAddress")
+    if k == "OrderLineItemAdded":
+        return _bad_item(d.get("item"))
+    if k in ("OrderTagAdded", "OrderTagRemoved"):
+        return blank(_s(d, "tag"))
+    if k == "CatalogCreated":
+        return blank(_s(d, "name")) or _bad_address(d, "address")
+    if k == "CatalogNameChanged":
+        return blank(_s(d, "newName"))
+    if k == "CatalogAddressChanged":
+        return _bad_address(d, "newAddress")
+    if k == "CatalogAttachmentAdded":
+        return blank(_s(d, "attachment", "fileName"))
+    if k == "CatalogAttachmentUpdated":
+        return blank(_s(d, "newFileName"))
+    return False
+
+
+def validate(rows):
+    """event_id -> reason (None when valid), checking events one by one per entity."""
+    first = {}
+    for r in rows:
+        key = (r["entity_id"], r["version"])
+        if key not in first or (r["occurred_at"], r["event_id"]) < (first[key]["occurred_at"], first[key]["event_id"]):
+            first[key] = r
+    reasons, valid = {}, defaultdict(list)
+    for r in rows:
+        d = _obj(r["event_data"])
+        if first[(r["entity_id"], r["version"])] is not r:
+            reasons[r["event_id"]] = "version conflict"
+        elif d is None or d.get("$type") not in KINDS:
+            reasons[r["event_id"]] = "undecodable"
+        elif _invalid(d["$type"], d):
+            reasons[r["event_id"]] = "invalid value"
+        else:
+            reasons[r["event_id"]] = None
+            valid[r["entity_id"]].append((r["version"], r["event_id"], d))
+    for evs in valid.values():
+        present = {}
+        for _, event_id, d in sorted(evs, key=lambda e: e[0]):
+            k = d["$type"]
+            if k == "OrderCreated":
+                items = d.get("lineItems") if isinstance(d.get("lineItems"), list) else []
+                present = {_s(x, "itemId"): True for x in items}
+            elif k == "CatalogCreated":
+                present = {}
+            elif k in ("OrderLineItemAdded", "CatalogAttachmentAdded"):
+                item_id = _s(d, "item", "itemId") if k == "OrderLineItemAdded" else _s(d, "attachment", "id")
+                if present.get(item_id):
+                    reasons[event_id] = "duplicate item"
+                present[item_id] = True
+            elif k in ("OrderLineItemRemoved", "CatalogAttachmentRemoved", "CatalogAttachmentUpdated"):
+                item_id = _s(d, "itemId") if k == "OrderLineItemRemoved" else _s(d, "attachmentId")
+                if not present.get(item_id):
+                    reasons[event_id] = "absent item"
+                elif k != "CatalogAttachmentUpdated":
+                    present[item_id] = False
+    return reasons
