@@ -118,3 +118,61 @@ def order_payload(doc: Column) -> Column:
         doc["version"].alias("version"),
     )
     return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def _mask_tree(paths: Sequence[str]) -> dict:
+    """Dotted paths (any case) -> nested dict; an empty dict marks a kept whole subtree."""
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = [p.lower() for p in path.split(".") if p]
+        for n, part in enumerate(parts):
+            if node.get(part) == {} and part in node:
+                break  # a bare parent already keeps the whole subtree
+            if n == len(parts) - 1:
+                node[part] = {}
+            else:
+                node = node.setdefault(part, {"__partial__": True})
+    return tree
+
+
+def apply_mask(col: Column, dtype: StructType, paths: Sequence[str]) -> Column:
+    """Keep only the listed dotted paths of a struct column.
+
+    Names match in any case; a bare parent path keeps its whole subtree (and wins
+    over its sub-paths); paths descend into arrays item by item; a null subtree
+    stays null; an empty mask keeps everything; unknown names are ignored.
+    """
+    if not paths:
+        return col
+    masked = _masked_root(col, dtype, _mask_tree(paths))
+    return masked if masked is not None else F.lit(None)
+
+
+def _masked_root(col: Column, dtype: StructType, tree: dict) -> Column | None:
+    def clean(node: dict) -> dict:
+        return {k: clean(v) for k, v in node.items() if k != "__partial__"} if node else {}
+
+    def walk(c: Column, t: DataType, node: dict, whole: bool) -> Column | None:
+        if whole:
+            return c
+        if isinstance(t, ArrayType):
+            if not isinstance(t.elementType, StructType):
+                return c
+            return F.transform(c, lambda x: walk(x, t.elementType, node, False))
+        if not isinstance(t, StructType):
+            return c
+        kept = []
+        for field in t.fields:
+            key = field.name.lower()
+            if key not in node:
+                continue
+            sub = node[key]
+            child = walk(c[field.name], field.dataType, sub, sub == {})
+            if child is not None:
+                kept.append(child.alias(field.name))
+        if not kept:
+            return None
+        return F.when(c.isNotNull(), F.struct(*kept))
+
+    return walk(col, dtype, clean(tree), False)

@@ -138,3 +138,16 @@ def project_order_documents(spark: SparkSession, data_dir: str, paths: Sequence[
 
 def status_names() -> list[str]:
     return list(STATUS_NAMES)
+
+
+# Default field mask of the order record: the fields a search document needs.
+DEFAULT_ORDER_MASK = ["orderId", "customer.email", "shippingAddress.country", "lineItems.sku",
+                      "lineItems.unitPrice", "tags", "status", "version"]
+
+
+def masked_order_records(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Live order records reduced to a field mask (dotted paths, any case; bare parents keep subtrees)."""
+    mask = list(DEFAULT_ORDER_MASK if paths is None else paths)
+    record_schema = schema_of("entity_records")["order_record"].dataType
+    live = _live(spark, data_dir).where(F.col("order_record").isNotNull())
+    return live.select("entity_id", "version", P.apply_mask(F.col("order_record"), record_schema, mask).alias("record"))
