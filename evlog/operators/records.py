@@ -25,6 +25,18 @@ def live_records(records: DataFrame) -> DataFrame:
     return latest.where(F.col("order_record").isNotNull() | F.col("catalog_record").isNotNull())
 
 
+def live_keys(records: DataFrame) -> DataFrame:
+    """Live archive keys with the written_seq of their newest write, without the records.
+
+    Only a deletion flag and the sequence travel through the shuffle (fixed-width
+    values, so the aggregation can hash), which keeps key-only lookups cheap.
+    """
+    deleted = F.col("order_record").isNull() & F.col("catalog_record").isNull()
+    latest = records.groupBy(*KEY).agg(F.max_by(deleted, F.col("written_seq")).alias("_deleted"),
+                                       F.max("written_seq").alias("written_seq"))
+    return latest.where(~F.col("_deleted")).select(*KEY, "written_seq")
+
+
 def current_documents(live: DataFrame, record: str) -> DataFrame:
     """Per entity, the record of its highest live version (entities whose record of that kind is filled)."""
     filled = live.where(F.col(record).isNotNull())

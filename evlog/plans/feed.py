@@ -41,6 +41,10 @@ def _live(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.live_records(read_table(spark, data_dir, "entity_records"))
 
 
+def _live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.live_keys(read_table(spark, data_dir, "entity_records"))
+
+
 def route_events_to_target(spark: SparkSession, data_dir: str, target: str = "DocStore") -> DataFrame:
     """Messages one store must handle, re-deliveries included."""
     return R.for_target(read_table(spark, data_dir, "thin_events"), target).select(*FEED_COLUMNS)
@@ -49,7 +53,7 @@ def route_events_to_target(spark: SparkSession, data_dir: str, target: str = "Do
 def join_events_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message paired with the live record of the same type, id and version."""
     feed = read_table(spark, data_dir, "thin_events").select("arrival_seq", "event_id", *R.KEY)
-    live = _live(spark, data_dir).select(*R.KEY, "written_seq")
+    live = _live_keys(spark, data_dir)
     return feed.join(live, R.KEY, "inner").select("arrival_seq", "event_id", "entity_type", "entity_id", "version",
                                                   "written_seq")
 
@@ -59,7 +63,7 @@ def tiered_record_lookup(spark: SparkSession, data_dir: str, now=DEFAULT_NOW,
     """Which tier answers each message: the recent tier (two newest live versions) unless the message
     is stale, else the archive, else none."""
     feed = read_table(spark, data_dir, "thin_events").select("arrival_seq", "event_id", "occurred_at", *R.KEY)
-    live = _live(spark, data_dir).select(*R.KEY)
+    live = _live_keys(spark, data_dir).select(*R.KEY)
     recent = R.recent_keys(live).withColumn("_recent", F.lit(True))
     archive = live.withColumn("_archived", F.lit(True))
     stale = R.is_stale(F.col("occurred_at"), now, threshold_seconds)
@@ -83,7 +87,7 @@ def record_lookup_misses(spark: SparkSession, data_dir: str, target: str = "DocS
                          threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS) -> DataFrame:
     """Failure rows for the store's messages whose record cannot be found."""
     feed = R.for_target(read_table(spark, data_dir, "thin_events"), target)
-    return lookup_misses(feed, _live(spark, data_dir), target, now, threshold_seconds)
+    return lookup_misses(feed, _live_keys(spark, data_dir), target, now, threshold_seconds)
 
 
 def drop_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:

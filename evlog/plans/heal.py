@@ -109,7 +109,7 @@ def heal_round(stores: Stores, events: DataFrame, live_keys: DataFrame) -> tuple
 
 def _inputs(spark: SparkSession, data_dir: str):
     events = read_table(spark, data_dir, "domain_events")
-    live_keys = R.live_records(read_table(spark, data_dir, "entity_records")).select(*R.KEY)
+    live_keys = R.live_keys(read_table(spark, data_dir, "entity_records")).select(*R.KEY)
     return load_stores(spark, data_dir), events, live_keys
 
 
