@@ -232,3 +232,45 @@ def upsert_order_documents(spark: SparkSession, data_dir: str, out: str | None =
     table, checkpoint = job_folders(spark, "upsert_order_documents", out)
     drain(start_document_upserts(spark, data_dir, table, checkpoint, trigger=None))
     return latest_changes(read_batches(spark, table), ["entity_type", "entity_id"])
+
+
+# ---- commands matched to notifications (stream-stream join) -----------------------------------
+
+def start_correlation(spark: SparkSession, data_dir: str, table: str, checkpoint: str, within_seconds: int = 30,
+                      lateness: str = "10 minutes", trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Relevant notifications joined to commands of the same correlation id within the window.
+
+    Both sides carry a watermark and the join condition bounds the notification
+    time by the command time, so Spark drops join state once the watermark has
+    passed a command's window: state never holds more than the window plus the
+    allowed lateness.
+    """
+    cmds = (stream_table(spark, data_dir, "commands").select("command_id", "correlation_id", "issued_at")
+            .withWatermark("issued_at", lateness))
+    fb = stream_table(spark, data_dir, "feedback")
+    fb = (fb.where((F.length(F.trim("correlation_id")) > 0)
+                   & (F.col("event_type").isin("read.view.created", "read.view.updated")
+                      | (F.col("success") == F.lit(False))))
+          .select(F.col("correlation_id").alias("_corr"), F.col("at"),
+                  (F.col("success") == F.lit(False)).alias("failure"))
+          .withWatermark("at", lateness))
+    cond = F.expr(f"correlation_id = _corr AND at >= issued_at AND at <= issued_at + INTERVAL {int(within_seconds)} SECONDS")
+    matches = cmds.join(fb, cond, "inner").select("command_id", "at", "failure")
+    writer = matches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_writer(table))
+    return with_trigger(writer, trigger).start()
+
+
+def stream_correlate_command_feedback(spark: SparkSession, data_dir: str, out: str | None = None,
+                                      within_seconds: int = 30) -> DataFrame:
+    """Outcome per command from the streamed matches: earliest match wins (failure on ties), else timeout."""
+    table, checkpoint = job_folders(spark, "correlate_command_feedback", out)
+    drain(start_correlation(spark, data_dir, table, checkpoint, within_seconds, trigger=None))
+    matches = read_batches(spark, table, "command_id string, at timestamp, failure boolean, batch_id int")
+    first = (matches.groupBy("command_id")
+             .agg(F.min_by(F.struct("at", "failure"), F.struct("at", (~F.col("failure")).alias("_nf"))).alias("m")))
+    cmds = read_table(spark, data_dir, "commands").select("command_id")
+    return (cmds.join(first, "command_id", "left")
+            .select("command_id",
+                    F.when(F.col("m").isNull(), F.lit("timeout"))
+                    .when(F.col("m.failure"), F.lit("failed")).otherwise(F.lit("visible")).alias("outcome"),
+                    F.col("m.at").alias("matched_at")))

@@ -14,7 +14,7 @@ from compare import rows_of_spark
 from conftest import sf_dir
 from evlog.operators import records as R
 from evlog.operators.log import LOG_COLUMNS, with_occurred_date
-from evlog.plans import analytics, failures, feed, reconcile
+from evlog.plans import analytics, failures, feed, feedback, reconcile
 from evlog.sources import read_table
 from evlog.streaming import jobs
 
@@ -29,6 +29,7 @@ def _out() -> str:
     (jobs.stream_latest_failure_per_entity, failures.latest_failure_per_entity),
     (jobs.stream_track_expected_versions, reconcile.track_expected_versions),
     (jobs.stream_minute_rollup, analytics.minute_rollup),
+    (jobs.stream_correlate_command_feedback, feedback.correlate_command_feedback),
 ])
 def test_stream_equals_batch(spark, sf001, stream, batch):
     got = stream(spark, sf001, out=_out())
