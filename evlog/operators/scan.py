@@ -30,7 +30,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequence[str],
-                inclusive: bool = False, tie: Sequence[str] = (), block: int = BLOCK,
+                inclusive: bool = False, tie: Sequence[str] = (), block: int | None = None,
                 suffix: str = "_last", null_keys: bool = True) -> DataFrame:
     """For every row, the last non-null value of each marker column among earlier rows of its key.
 
@@ -41,6 +41,7 @@ def last_before(df: DataFrame, keys: Sequence[str], order: str, markers: Sequenc
     """
     keys = list(keys)
     blk = "_blk"
+    block = block or BLOCK
     staged = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)).cast("long"))
     order_by = [F.col(order)] + [F.col(t) for t in tie]
     upper = Window.currentRow if inclusive else -1

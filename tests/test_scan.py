@@ -64,3 +64,13 @@ def test_positions(spark):
     assert [r.position for r in global_positions(df, ["t", "id"], partitions=5).orderBy("position").collect()] \
         == list(range(1, 201))
     assert [r.id for r in small_positions(df, ["t", "id"], 7).orderBy("position").collect()] == want[:7]
+
+
+def test_quarantine_with_tiny_blocks_equals_reference_sql(spark, sf001, monkeypatch):
+    from compare import duck, rows_of_duck, rows_of_spark
+    from evlog.operators import scan
+    from evlog.plans import log
+    from evlog.plans.sql import reference_sql
+    monkeypatch.setattr(scan, "BLOCK", 2)
+    got = rows_of_spark(log.quarantine_faulted_keys(spark, sf001))
+    assert got == rows_of_duck(duck(sf001), reference_sql("quarantine_faulted_keys"))
