@@ -18,6 +18,11 @@ DOC_TARGETS = ["DocStore", "SearchIndex"]
 ALL_TARGETS = ["LogStore", "DocStore", "SearchIndex", "VersionTracker"]
 
 
+def per_target(targets: list[str]):
+    """One row per target for every input row: an exploded literal list (no join)."""
+    return F.explode(F.array(*[F.lit(t) for t in targets])).alias("target")
+
+
 def with_kind(state: DataFrame) -> DataFrame:
     return state.withColumn("kind", entity_kind(F.col("entity_type")))
 
@@ -56,8 +61,7 @@ def store_healed(state: DataFrame, stores: DataFrame, targets: list[str]) -> Dat
     """Per tracked row and store target: healed when the store holds a version >= expected."""
     tgt = stores.where(F.col("target").isin(*targets)).select(
         "entity_id", "entity_type", "target", "stored_version")
-    pairs = state.select("entity_id", "entity_type", "expected_version").crossJoin(
-        F.broadcast(state.sparkSession.createDataFrame([(t,) for t in targets], "target string")))
+    pairs = state.select("entity_id", "entity_type", "expected_version", per_target(targets))
     return (pairs.join(tgt, ["entity_id", "entity_type", "target"], "left")
             .select("entity_id", "entity_type", "target", "expected_version",
                     F.coalesce(F.col("stored_version") >= F.col("expected_version"), F.lit(False)).alias("healed")))

@@ -147,8 +147,11 @@ def overview_kpis(spark: SparkSession, data_dir: str, start=DEFAULT_FROM, end=DE
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total_amount").alias("grossValue"),
         F.avg("order_total_amount").alias("avgOrderValue"))
-    # Three one-row aggregates side by side: a 1 x 1 x 1 cross product.
-    return A.kpi_rows(events.crossJoin(catalogs).crossJoin(orders))
+    # Each figure is a scalar subquery over its one-row aggregate.
+    figures = [(events, "events"), (events, "entities"), (catalogs, "catalogs"), (catalogs, "attachmentsCoverage"),
+               (orders, "orders"), (orders, "grossValue"), (orders, "avgOrderValue")]
+    totals = spark.range(1).select(*[frame.select(name).scalar().alias(name) for frame, name in figures])
+    return A.kpi_rows(totals)
 
 
 def approx_unique_entities_trend(spark: SparkSession, data_dir: str, start=DEFAULT_FROM, end=DEFAULT_TO,

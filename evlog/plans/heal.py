@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from evlog.functions.labels import CANONICAL_TYPES, entity_kind
 from evlog.operators import records as R
 from evlog.operators.log import log_versions
+from evlog.operators.reconcile import per_target
 from evlog.plans.reconcile import expand
 from evlog.sources import read_table
 
@@ -54,9 +55,8 @@ def _log_check(stores: Stores) -> DataFrame:
 
 
 def _doc_check(stores: Stores) -> DataFrame:
-    spark = stores.state.sparkSession
-    targets = F.broadcast(spark.createDataFrame([(t,) for t in ("DocStore", "SearchIndex")], "target string"))
-    pairs = stores.state.where(F.col("entity_type").isin(*CANONICAL_TYPES)).crossJoin(targets)
+    pairs = stores.state.where(F.col("entity_type").isin(*CANONICAL_TYPES)).select(
+        "*", per_target(["DocStore", "SearchIndex"]))
     found = stores.docs.select("target", "entity_type", "entity_id", "stored_version", F.lit(True).alias("_found"))
     return (pairs.join(found, ["target", "entity_type", "entity_id"], "left")
             .where(F.col("_found").isNull() | (F.col("stored_version") < F.col("expected_version")))
@@ -73,12 +73,11 @@ def stale_pairs(stores: Stores, targets: list[str] = REPAIRED_TARGETS) -> DataFr
     log_stale = (st.join(covered, ["entity_id", "entity_type"], "left")
                  .where(F.coalesce("_covered", F.lit(0)) < F.col("expected_version"))
                  .select("entity_id", "entity_type", F.lit("LogStore").alias("target")))
-    spark = stores.state.sparkSession
     store_targets = [t for t in targets if t != "LogStore"]
-    tgt = F.broadcast(spark.createDataFrame([(t,) for t in store_targets], "target string"))
     healed = stores.docs.where(F.col("stored_version").isNotNull()).select(
         "target", "entity_type", "entity_id", "stored_version")
-    doc_stale = (stores.state.crossJoin(tgt).join(healed, ["target", "entity_type", "entity_id"], "left")
+    doc_stale = (stores.state.select("*", per_target(store_targets))
+                 .join(healed, ["target", "entity_type", "entity_id"], "left")
                  .where(~F.coalesce(F.col("stored_version") >= F.col("expected_version"), F.lit(False)))
                  .select("entity_id", "entity_type", "target"))
     out = doc_stale if "LogStore" not in targets else log_stale.unionByName(doc_stale)

@@ -29,8 +29,7 @@ def reconcile_doc_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked entity and document store: missing, stale, ok or skipped."""
     state = _t(spark, data_dir, "entity_state")
     stores = _t(spark, data_dir, "store_versions").where(F.col("target").isin(*RC.DOC_TARGETS))
-    targets = spark.createDataFrame([(t,) for t in RC.DOC_TARGETS], "target string")
-    pairs = state.select("entity_id", "entity_type", "expected_version").crossJoin(F.broadcast(targets))
+    pairs = state.select("entity_id", "entity_type", "expected_version", RC.per_target(RC.DOC_TARGETS))
     joined = pairs.join(stores.select("entity_id", "entity_type", "target", "stored_version",
                                       F.lit(True).alias("_found")),
                         ["entity_id", "entity_type", "target"], "left")

@@ -111,8 +111,9 @@ def page(matches: DataFrame, order: str | None, top: int = 10, skip: int = 0) ->
     else:
         ranked = global_positions(matches, sort, name="_rank")
     rows = ranked.where(F.col("_rank") > skip).withColumn("position", (F.col("_rank") - skip).cast("int"))
-    total = matches.agg(F.count(F.lit(1)).alias("total"))
-    return rows.crossJoin(total).drop("_rank")
+    # The total is a scalar subquery: one count, evaluated once and attached to every page row.
+    total = matches.agg(F.count(F.lit(1))).scalar()
+    return rows.withColumn("total", total).drop("_rank")
 
 
 def order_page_with_total(spark: SparkSession, data_dir: str, countries: Sequence[str] = (), top: int = 10,
