@@ -19,6 +19,7 @@ from evlog.operators import records as R
 from evlog.operators.log import log_versions
 from evlog.operators.reconcile import per_target
 from evlog.plans.reconcile import expand
+from evlog.session import cut_lineage
 from evlog.sources import read_table
 
 REPAIRED_TARGETS = ["LogStore", "DocStore", "SearchIndex"]
@@ -97,11 +98,11 @@ def heal_round(stores: Stores, events: DataFrame, live_keys: DataFrame) -> tuple
     projected = routed.join(live_keys, ["entity_type", "entity_id", "version"], "left_semi")
     new_log = projected.where(F.col("target") == "LogStore").select(
         "entity_id", entity_kind(F.col("entity_type")).alias("kind"), F.col("version").alias("entity_version"))
-    log = stores.log.unionByName(new_log).distinct().checkpoint()
+    log = cut_lineage(stores.log.unionByName(new_log).distinct())
     new_docs = projected.where(F.col("target") != "LogStore").select(
         "target", "entity_type", "entity_id", F.col("version").alias("stored_version"))
-    docs = (stores.docs.unionByName(new_docs).groupBy("target", "entity_type", "entity_id")
-            .agg(F.max("stored_version").alias("stored_version"))).checkpoint()
+    docs = cut_lineage(stores.docs.unionByName(new_docs).groupBy("target", "entity_type", "entity_id")
+                       .agg(F.max("stored_version").alias("stored_version")))
     no_failures = stores.failures.limit(0)
     return Stores(stores.state, log, docs, no_failures), resends
 

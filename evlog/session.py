@@ -55,3 +55,17 @@ def local_path(path: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into spark.checkpoint.dir when the session names one.
+
+    Used where several branches of one plan read the same expensive rows; without a
+    checkpoint folder the rows are simply computed where they are used.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint()
+    return df
