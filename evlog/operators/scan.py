@@ -106,6 +106,19 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
             .drop("_part", "_local", "_offset"))
 
 
+# Largest n served by a single-task top-N merge; larger requests number rows by ranges.
+TOP_N_LIMIT = 10_000
+
+
+def first_positions(df: DataFrame, order: Sequence[Column | str], n: int | None,
+                    name: str = "position") -> DataFrame:
+    """The first n rows (all rows when n is None) in `order`, with positions from 1."""
+    if n is not None and n <= TOP_N_LIMIT:
+        return small_positions(df, order, n, name)
+    ranked = global_positions(df, order, name)
+    return ranked if n is None else ranked.where(F.col(name) <= n)
+
+
 def small_positions(df: DataFrame, order: Sequence[Column | str], n: int, name: str = "position") -> DataFrame:
     """The first n rows in `order` with positions 1..n; n is a small request size (a top-N)."""
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]

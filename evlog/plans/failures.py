@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evlog.functions.labels import KIND_TYPES
 from evlog.operators.log import latest_by
-from evlog.operators.scan import global_positions, small_positions
+from evlog.operators.scan import first_positions
 from evlog.sources import read_table
 
 FAILURE_COLUMNS = ["arrival_seq", "entity_type", "entity_id", "failed_event_type", "failed_at", "error_message",
@@ -39,7 +39,7 @@ def drain_failures(spark: SparkSession, data_dir: str, kind: str = "order", coun
     table = latest_by(_failures(spark, data_dir), ["entity_type", "entity_id"], "arrival_seq")
     taken = table.where(F.col("entity_type").isin(*KIND_TYPES[kind]))
     order = ["failed_at", "arrival_seq"]
-    ranked = small_positions(taken, order, count) if count is not None else global_positions(taken, order)
+    ranked = first_positions(taken, order, count)
     return ranked.select("position", "entity_type", "entity_id", F.lit(False).alias("full_history"),
                          F.array().cast("array<string>").alias("targets"))
 

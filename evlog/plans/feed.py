@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlog.functions.labels import STATUS_NAMES
 from evlog.operators import projection as P
 from evlog.operators import records as R
 from evlog.operators.log import earliest_by
@@ -140,10 +139,6 @@ def project_order_documents(spark: SparkSession, data_dir: str, paths: Sequence[
                           *values)
 
 
-def status_names() -> list[str]:
-    return list(STATUS_NAMES)
-
-
 # Default field mask of the order record: the fields a search document needs.
 DEFAULT_ORDER_MASK = ["orderId", "customer.email", "shippingAddress.country", "lineItems.sku",
                       "lineItems.unitPrice", "tags", "status", "version"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlog.functions.json import ZERO_UUID, is_uuid
@@ -10,7 +10,7 @@ from evlog.functions.labels import CANONICAL_TYPES
 from evlog.functions.time import ts_lit
 from evlog.operators import domain as D
 from evlog.operators import reconcile as RC
-from evlog.operators.scan import small_positions
+from evlog.operators.scan import first_positions
 from evlog.sources import read_table
 
 DEFAULT_NOW = "2026-07-01T00:00:00Z"
@@ -137,7 +137,7 @@ def group_rebuild_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_cycle(spark: SparkSession, data_dir: str, n: int = 100, now=DEFAULT_NOW) -> DataFrame:
     """The n oldest open tracked entities, in order: one reconcile request."""
     state = _t(spark, data_dir, "entity_state").where(F.col("reconciled_at").isNull())
-    picked = small_positions(state, ["last_event_at", "entity_id", "entity_type"], n)
+    picked = first_positions(state, ["last_event_at", "entity_id", "entity_type"], n)
     return picked.select("position", "entity_id", "entity_type", "expected_version")
 
 
@@ -150,7 +150,7 @@ def mark_reconciled(state: DataFrame, picked: DataFrame, now=DEFAULT_NOW) -> Dat
 
 
 def _taken_failures(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    return small_positions(_open_failures(spark, data_dir), ["failed_at", "id"], n).drop("position")
+    return first_positions(_open_failures(spark, data_dir), ["failed_at", "id"], n).drop("position")
 
 
 def dispatch_rebuilds(spark: SparkSession, data_dir: str, n: int = 100, now=DEFAULT_NOW) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evlog.operators import records as R
 from evlog.operators import search as S
-from evlog.operators.scan import global_positions, small_positions
+from evlog.operators.scan import first_positions
 from evlog.sources import read_table
 
 SORTABLE = {"version": "version", "status": "doc.status", "customer.email": "doc.customer.email",
@@ -106,10 +106,7 @@ def page(matches: DataFrame, order: str | None, top: int = 10, skip: int = 0) ->
     """One sorted page with positions from 1 after skip, and the total of all matches on each row."""
     sort = _sort_columns(order)
     skip = max(0, int(skip or 0))
-    if top and top > 0:
-        ranked = small_positions(matches, sort, skip + top, name="_rank")
-    else:
-        ranked = global_positions(matches, sort, name="_rank")
+    ranked = first_positions(matches, sort, skip + top if top and top > 0 else None, name="_rank")
     rows = ranked.where(F.col("_rank") > skip).withColumn("position", (F.col("_rank") - skip).cast("int"))
     # The total is a scalar subquery: one count, evaluated once and attached to every page row.
     total = matches.agg(F.count(F.lit(1))).scalar()

@@ -18,7 +18,7 @@ from evlog.functions.labels import KIND_TYPES
 from evlog.functions.time import ts_lit
 from evlog.operators import domain as D
 from evlog.operators.log import LOG_COLUMNS, dedupe_log, latest_by, with_occurred_date
-from evlog.operators.scan import global_positions, small_positions
+from evlog.operators.scan import first_positions
 from evlog.plans import domain, feed, log, reconcile
 from evlog.sources import read_table
 
@@ -111,7 +111,7 @@ def drain_failure_table(spark: SparkSession, data_dir: str, failures_root: str,
     table = latest_by(read_table(spark, data_dir, "event_failures"), ["entity_type", "entity_id"], "arrival_seq")
     of_kind = table.where(F.col("entity_type").isin(*KIND_TYPES[kind]))
     order = ["failed_at", "arrival_seq"]
-    ranked = small_positions(of_kind, order, count) if count is not None else global_positions(of_kind, order)
+    ranked = first_positions(of_kind, order, count)
     requests = ranked.select("position", "entity_type", "entity_id", F.lit(False).alias("full_history"),
                              F.array().cast("array<string>").alias("targets"),
                              ((F.col("position") - 1) / F.lit(DRAIN_BATCH)).cast("int").alias("batch"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import sf_dir
+
 from evlog.operators import records as R
 from evlog.operators.log import LOG_COLUMNS, with_occurred_date
 from evlog.plans import analytics, failures, feed, feedback, reconcile
