@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from evlog.functions.labels import entity_kind
 from evlog.operators.log import log_versions
+from evlog.operators.scan import last_before
 
 LOG_TARGET = "LogStore"
 DOC_TARGETS = ["DocStore", "SearchIndex"]
@@ -68,12 +69,28 @@ def store_healed(state: DataFrame, stores: DataFrame, targets: list[str]) -> Dat
 
 
 def missing_versions(state: DataFrame, log: DataFrame) -> DataFrame:
-    """Every version 1..expected of a tracked entity that the log lacks."""
+    """Every version 1..expected of a tracked entity that the log lacks.
+
+    Only the missing ranges are generated: each present version finds the
+    present version before it with the blocked as-of scan (so a hot entity is
+    split), the gap between them is expanded, and the range after the last
+    present version up to the expected one is added.  Work is proportional to
+    the log plus the answer, not to the expected versions.
+    """
     st = with_kind(state).select("entity_id", "entity_type", "kind", "expected_version")
-    wanted = st.select("entity_id", "entity_type", "kind",
-                       F.explode(F.sequence(F.lit(1), F.greatest(F.col("expected_version"), F.lit(1))))
-                       .alias("entity_version"), "expected_version")
-    wanted = wanted.where(F.col("entity_version") <= F.col("expected_version"))
-    have = log_versions(log)
-    return (wanted.join(have, ["entity_id", "kind", "entity_version"], "left_anti")
-            .select("entity_id", "entity_type", F.col("entity_version").alias("missing_version")))
+    present = (log_versions(log).join(st, ["entity_id", "kind"], "inner")
+               .where((F.col("entity_version") >= 1) & (F.col("entity_version") <= F.col("expected_version"))))
+    marked = present.withColumn("_here", F.struct(F.col("entity_version").alias("v")))
+    scanned = last_before(marked, ["entity_id", "entity_type", "kind"], "entity_version", ["_here"],
+                          null_keys=False)
+    before = F.coalesce(F.col("_here_last.v"), F.lit(0))
+    gaps = (scanned.where(F.col("entity_version") - before > 1)
+            .select("entity_id", "entity_type", F.explode(F.sequence(before + 1, F.col("entity_version") - 1))
+                    .alias("missing_version")))
+    last = present.groupBy("entity_id", "entity_type").agg(F.max("entity_version").alias("_last"))
+    tails = (st.join(last, ["entity_id", "entity_type"], "left")
+             .withColumn("_from", F.coalesce("_last", F.lit(0)) + 1)
+             .where(F.col("_from") <= F.col("expected_version"))
+             .select("entity_id", "entity_type", F.explode(F.sequence("_from", "expected_version"))
+                     .alias("missing_version")))
+    return gaps.unionByName(tails).select("entity_id", "entity_type", F.col("missing_version").cast("int"))

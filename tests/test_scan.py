@@ -74,3 +74,13 @@ def test_quarantine_with_tiny_blocks_equals_reference_sql(spark, sf001, monkeypa
     monkeypatch.setattr(scan, "BLOCK", 2)
     got = rows_of_spark(log.quarantine_faulted_keys(spark, sf001))
     assert got == rows_of_duck(duck(sf001), reference_sql("quarantine_faulted_keys"))
+
+
+def test_missing_versions_with_tiny_blocks_equals_reference_sql(spark, sf001, monkeypatch):
+    from compare import duck, rows_of_duck, rows_of_spark
+    from evlog.operators import scan
+    from evlog.plans import reconcile
+    from evlog.plans.sql import reference_sql
+    monkeypatch.setattr(scan, "BLOCK", 2)
+    got = rows_of_spark(reconcile.missing_versions(spark, sf001))
+    assert got == rows_of_duck(duck(sf001), reference_sql("missing_versions"))
