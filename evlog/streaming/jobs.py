@@ -72,15 +72,17 @@ IDENTITY_STATE = "ingest_seq long, event_type string, minute timestamp"
 def _identity_delta(key, frames, state):
     """Keyed state per event identity: its newest copy.  When a newer copy arrives, the count moves
     from the old copy's (event type, minute) to the new one's; a first copy adds one."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    newest = rows.loc[rows["ingest_seq"].idxmax()]
+    parts = list(frames)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    at = int(rows["ingest_seq"].to_numpy().argmax())
+    seq, event_type, minute = int(rows["ingest_seq"].iat[at]), rows["event_type"].iat[at], rows["minute"].iat[at]
     previous = state.get if state.exists else None
     out = []
-    if previous is None or int(newest["ingest_seq"]) > previous[0]:
+    if previous is None or seq > previous[0]:
         if previous is not None:
             out.append((key[0], previous[1], previous[2], -1))
-        out.append((key[0], newest["event_type"], newest["minute"], 1))
-        state.update((int(newest["ingest_seq"]), newest["event_type"], newest["minute"]))
+        out.append((key[0], event_type, minute, 1))
+        state.update((seq, event_type, minute))
     yield pd.DataFrame(out, columns=["entity_type", "event_type", "minute", "delta"])
 
 
