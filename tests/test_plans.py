@@ -6,7 +6,14 @@ from evlog.plans import analytics, feed, reconcile, search
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text, with scan metadata (filters, schemas) printed in full."""
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.maxMetadataStringLength")
+    conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def _scans(plan: str) -> list[str]:
