@@ -147,10 +147,11 @@ def overview_kpis(spark: SparkSession, data_dir: str, start=DEFAULT_FROM, end=DE
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total_amount").alias("grossValue"),
         F.avg("order_total_amount").alias("avgOrderValue"))
-    # Each figure is a scalar subquery over its one-row aggregate.
-    figures = [(events, "events"), (events, "entities"), (catalogs, "catalogs"), (catalogs, "attachmentsCoverage"),
-               (orders, "orders"), (orders, "grossValue"), (orders, "avgOrderValue")]
-    totals = spark.range(1).select(*[frame.select(name).scalar().alias(name) for frame, name in figures])
+    # Each one-row aggregate is one scalar subquery returning a struct of its figures.
+    parts = [(events, ["events", "entities"]), (catalogs, ["catalogs", "attachmentsCoverage"]),
+             (orders, ["orders", "grossValue", "avgOrderValue"])]
+    scalars = [(frame.select(F.struct(*names)).scalar(), names) for frame, names in parts]
+    totals = spark.range(1).select(*[value[n].alias(n) for value, names in scalars for n in names])
     return A.kpi_rows(totals)
 
 
