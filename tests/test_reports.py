@@ -26,3 +26,17 @@ def test_repair_rounds_never_add_stale_pairs(spark, sf001):
     after_one = heal.self_heal_round(spark, sf001)
     assert after_one.count() == rounds[0].pairs_left
     assert after_one.where("NOT stale_before").count() == 0
+
+
+def test_full_search_pages_and_totals(spark, sf001):
+    from pyspark.sql import functions as F
+    from evlog.plans import search
+    docs = search.order_documents(spark, sf001)
+    everything = search.search_order_documents(spark, sf001, q=None, top=5, skip=2).collect()
+    assert [r.position for r in everything] == list(range(1, len(everything) + 1))
+    assert {r.total for r in everything} == {docs.count()}
+    country = docs.groupBy("doc.shippingAddress.country").count().orderBy(F.desc("count")).first()[0]
+    some = search.search_order_documents(spark, sf001, q=None, countries=[country], top=0).collect()
+    assert len(some) == some[0].total == docs.where(F.col("doc.shippingAddress.country") == country).count()
+    short = search.search_order_documents(spark, sf001, q="b2", top=0).collect()
+    assert {r.entity_id for r in short} == {r.entity_id for r in search.order_short_word_search(spark, sf001).collect()}
