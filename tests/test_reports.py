@@ -40,3 +40,21 @@ def test_full_search_pages_and_totals(spark, sf001):
     assert len(some) == some[0].total == docs.where(F.col("doc.shippingAddress.country") == country).count()
     short = search.search_order_documents(spark, sf001, q="b2", top=0).collect()
     assert {r.entity_id for r in short} == {r.entity_id for r in search.order_short_word_search(spark, sf001).collect()}
+
+
+def test_derived_notifications_follow_checks_and_writes(spark, sf001):
+    from pyspark.sql import functions as F
+    from evlog.plans import feedback, reconcile
+    from evlog.sources import read_table
+    derived = feedback.derive_feedback(spark, sf001)
+    commands = derived.where(F.col("event_type").startswith("command."))
+    checks = {r.command_id: r.outcome for r in reconcile.check_command_versions(spark, sf001).collect()}
+    assert commands.count() == len(checks)
+    assert sorted(r.outcome_code for r in commands.collect()) == sorted(checks.values())
+    assert commands.where((F.col("outcome_code") == "ACCEPTED") != (F.col("event_type") == "command.accepted")).count() == 0
+    views = derived.where(F.col("event_type").startswith("read.view."))
+    docs = read_table(spark, sf001, "store_versions").where((F.col("target") == "DocStore")
+                                                           & F.col("stored_version").isNotNull())
+    assert views.count() == docs.count()
+    assert views.where((F.col("version") == 1) != (F.col("event_type") == "read.view.created")).count() == 0
+    assert views.where(F.col("correlation_id").isNotNull() | ~F.col("success")).count() == 0
