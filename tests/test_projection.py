@@ -78,3 +78,13 @@ def test_strict_paths(records):
     assert sorted(str(r.s) for r in got) == ["None", "['SKU-1', 'SKU-2']"]
     with pytest.raises(ValueError):
         P.strict_path(schema, "customer.phone")
+
+
+def test_masked_order_records_job(spark, sf001):
+    from evlog.plans import feed
+    out = feed.masked_order_records(spark, sf001)
+    record = out.schema["record"].dataType
+    assert record.fieldNames() == ["orderId", "customer", "shippingAddress", "lineItems", "tags", "status", "version"]
+    assert record["customer"].dataType.fieldNames() == ["email"]
+    assert record["lineItems"].dataType.elementType.fieldNames() == ["sku", "unitPrice"]
+    assert out.count() == feed.order_json_payload(spark, sf001).count()
