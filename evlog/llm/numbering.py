@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Blocks that the rows of one group are numbered in.
-BLOCKS = 256
+BLOCKS = 64
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Which stretches of a corpus cannot repeat: the first step of both searches for repeats."""
+"""Where passages of a corpus occur first: the steps that both searches for repeats begin with.
+
+The texts are shuffled once. Every later step joins its small result with the same exchange of
+the texts and computes hashes anew, which costs less than to move them.
+"""
 
 from __future__ import annotations
 
@@ -36,3 +40,25 @@ def lone_paths(documents: DataFrame, read: Callable[[pa.RecordBatch], tuple[np.n
     once = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"),
                                       F.min("start").alias("start")).where("n = 1")
     return once.groupBy("doc_id").agg(F.collect_list("start").alias("_lone"))
+
+
+def first_paths(marked: DataFrame, read: Callable[[pa.RecordBatch], tuple[np.ndarray, Paths]]) -> DataFrame:
+    """The first occurrence of every distinct path whose anchor occurs again.
+
+    `marked` are documents with the `_lone` lists. Returns anchor, doc_id, start, n (how often
+    the path occurs) and paths (how many distinct ones its anchor has).
+    """
+    def others(batches):
+        for batch in text_slices(batches):
+            offsets, paths = read(batch)
+            start = paths.first - offsets[paths.text]
+            known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            left = np.flatnonzero(known[paths.text] & ~among(batch, "_lone", paths.text, start))
+            yield pa.RecordBatch.from_arrays(
+                [signed(paths.anchor[left]), signed(paths.path[left]), batch.column("doc_id").take(pa.array(paths.text[left])),
+                 pa.array(start[left], pa.int32())], names=["anchor", "path", "doc_id", "start"])
+
+    rows = marked.mapInArrow(others, "anchor long, path long, doc_id long, start int")
+    distinct = rows.groupBy("anchor", "path").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("at"))
+    distinct = distinct.select("anchor", "n", "at.doc_id", "at.start")
+    return distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("paths")), "anchor")

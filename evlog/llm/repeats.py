@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlog.llm.passages import among, lone_paths
+from evlog.llm.passages import among, first_paths, lone_paths
 from evlog.llm.sequences import (BYTE_VALUES, covered, ranges, running_sums, signed, stretch_hash, text_bytes,
                                  window_paths)
 from evlog.llm.store import add_columns, listed, stored, table, text_slices
 
 ANCHOR = 24
-#: Passages in one group of suffix arrays, and the most that one anchor may bring into it.
-GROUP, MOST = 1000, 500
+#: Corpus text per group of suffix arrays (its repeated passages are a part of that), and the most
+#: distinct passages that one anchor may bring into a group.
+GROUP_BYTES, MOST = 1 << 20, 500
 
 
 def _byte_paths(shortest: int):
@@ -97,7 +98,7 @@ def maximal_repeats(pieces: list[bytes], shortest: int) -> Iterator[tuple[bytes,
 
 
 def _passages(marked: DataFrame, shortest: int) -> DataFrame:
-    """The distinct passages with an anchor that occurs again: how often, and where and what the first one is."""
+    """The text of the listed passages, with their anchors."""
     read = _byte_paths(shortest)
 
     def cut(batches):
@@ -105,24 +106,24 @@ def _passages(marked: DataFrame, shortest: int) -> DataFrame:
             data, _ = text_bytes(batch.column("text"))
             offsets, paths = read(batch)
             start = paths.first - offsets[paths.text]
-            left = np.flatnonzero(~among(batch, "_lone", paths.text, start))
+            few, many = among(batch, "_few", paths.text, start), among(batch, "_many", paths.text, start)
+            again = among(batch, "_again", paths.text, start)
+            left = np.flatnonzero(few | many)
             raw = data.tobytes()
             pieces = [raw[a:b + shortest] for a, b in zip(paths.first[left].tolist(), paths.last[left].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [signed(paths.anchor[left]), signed(paths.path[left]), batch.column("doc_id").take(pa.array(paths.text[left])),
-                 pa.array(start[left], pa.int32()), pa.array(pieces, pa.binary())],
-                names=["anchor", "path", "doc_id", "start", "piece"])
+                [signed(paths.anchor[left]), pa.array(many[left]), pa.array(again[left].astype(np.int64) + 1),
+                 batch.column("doc_id").take(pa.array(paths.text[left])), pa.array(start[left], pa.int32()), pa.array(pieces, pa.binary())],
+                names=["anchor", "crowded", "n", "doc_id", "start", "piece"])
 
-    rows = marked.select("doc_id", "text", "_lone").mapInArrow(
-        cut, "anchor long, path long, doc_id long, start int, piece binary")
-    return rows.groupBy("anchor", "path").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "piece")).alias("at")).select(
-        "anchor", "path", "n", "at.doc_id", "at.start", "at.piece")
+    return marked.mapInArrow(cut, "anchor long, crowded boolean, n long, doc_id long, start int, piece binary")
 
 
-def repeat_groups(passages: DataFrame, shortest: int) -> DataFrame:
-    """Every maximal repeat within the passages: repeat_id, doc_id, start (byte) and length of each occurrence."""
-    groups = max(1, passages.count() // GROUP)
+def repeat_groups(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
+    """Every maximal repeat within the passages: repeat_id, doc_id, start (byte) and length of each occurrence.
+
+    The passages' anchors are dealt into `groups` groups, each searched in one go.
+    """
 
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("anchor")
@@ -175,34 +176,36 @@ def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
     doc_id are documents of their own, which repeat each other.
     """
     read = _byte_paths(shortest)
-    named = documents.where("doc_id is not null").select("doc_id", "text")
-    lone = stored(lone_paths(named, read), "byte-paths")
-    passages = stored(_passages(named.join(lone, "doc_id", "left"), shortest), "byte-passages")
-    sizes = passages.groupBy("anchor").agg(F.count("*").alias("paths"))
-    sized = passages.join(sizes.where(F.col("paths") > MOST), "anchor", "left")
-    crowded = F.col("paths").isNotNull()
-    found = repeat_groups(sized.where(~crowded).drop("paths"), shortest)
-    single = passages.select("anchor", "n", "doc_id", "start").where("n = 1").join(
-        sizes.where(F.col("paths") > MOST), "anchor", "left_anti")
-    marks = (single.select("doc_id", F.struct(F.lit(0).alias("kind"), "start", F.lit(0).alias("length")).alias("mark"))
-             .union(_lone_windows(sized.where(crowded), shortest).select("doc_id", F.struct(F.lit(1), "start", F.lit(0))))
-             .union(found.select("doc_id", F.struct(F.lit(2), "start", "length")))
+    lone = stored(lone_paths(documents.where("doc_id is not null"), read), "byte-paths")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marked = documents.join(lone, "doc_id", "left")
+    # An anchor with one distinct path has nothing to compare; its path occurs again as a whole.
+    several, many, once = F.col("paths") > 1, F.col("paths") > MOST, F.col("n") == 1
+    paths = first_paths(marked, read).where(several).groupBy("doc_id").agg(
+        F.collect_list(F.when(~many, F.col("start"))).alias("_few"), F.collect_list(F.when(many, F.col("start"))).alias("_many"),
+        F.collect_list(F.when(~once, F.col("start"))).alias("_again"))
+    marked = marked.join(paths, "doc_id", "left")
+    passages = _passages(marked, shortest)
+    found = repeat_groups(passages.where("not crowded"), shortest, 1 + size // GROUP_BYTES)
+    marks = (_lone_windows(passages.where("crowded"), shortest).select("doc_id", F.struct("start", F.lit(0).alias("length")).alias("mark"))
+             .union(found.select("doc_id", F.struct("start", "length")))
              .groupBy("doc_id").agg(F.collect_list("mark").alias("_marks")))
 
     def cut(batch: pa.RecordBatch) -> dict:
         data, _ = text_bytes(batch.column("text"))
         offsets, paths = read(batch)
         row, mark = listed(batch.column("_marks"))
-        kind, start, length = (np.array([m[k] for m in mark], np.int64) for k in ("kind", "start", "length"))
-        key = (row.astype(np.int64) << 40) | start
+        start, length = (np.array([m[k] for m in mark], np.int64) for k in ("start", "length"))
+        single = length == 0
         known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[paths.text]
         begin = paths.first - offsets[paths.text]
-        again = known & ~among(batch, "_lone", paths.text, begin) & ~np.isin((paths.text << 40) | begin, key[kind == 0])
+        compared = among(batch, "_few", paths.text, begin) & ~among(batch, "_again", paths.text, begin)
+        again = known & ~among(batch, "_lone", paths.text, begin) & ~compared
         count = (paths.last - paths.first + 1)[again]
         at, text = ranges(paths.first[again], count), np.repeat(paths.text[again], count)
-        at = at[~np.isin((text << 40) | (at - offsets[text]), key[kind == 1])]
+        at = at[~np.isin((text << 40) | (at - offsets[text]), ((row.astype(np.int64) << 40) | start)[single])]
         more = offsets[row] + start
-        gone = covered(np.r_[at, more[kind == 2]], np.r_[at + shortest, (more + length)[kind == 2]], len(data))
+        gone = covered(np.r_[at, more[~single]], np.r_[at + shortest, (more + length)[~single]], len(data))
         removed = np.r_[0, np.cumsum(gone)][offsets]
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
@@ -212,8 +215,8 @@ def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
         return {"n_bytes": np.diff(offsets), "n_removed": np.diff(removed), "n_spans": np.diff(np.r_[0, np.cumsum(opens)][offsets]),
                 "kept": pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])}
 
-    joined = documents.join(lone, "doc_id", "left").join(marks, "doc_id", "left")
-    return add_columns(joined, cut, "n_bytes long, n_removed long, n_spans long, kept binary", drop=("_lone", "_marks"))
+    return add_columns(marked.join(marks, "doc_id", "left"), cut, "n_bytes long, n_removed long, n_spans long, kept binary",
+                       drop=("_lone", "_few", "_many", "_again", "_marks"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

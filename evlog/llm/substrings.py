@@ -6,12 +6,14 @@ from paths (neighbouring windows with one anchor) and not from single edges:
 
 1. A path whose anchor occurs once in the corpus repeats nothing. One aggregation finds
    these; they are the bulk of a corpus and go no further.
-2. Equal paths compact to the one with the smallest coordinates (document, word).
-3. The edges of the compacted paths compact likewise, which settles the places where
-   paths branch. Every window then has the coordinates of its first occurrence.
-
-A window that is not at those coordinates is a repeat. Every step is a partial aggregation
-or a join on doc_id, so no key gathers its rows in one task, however often a passage occurs.
+2. Equal paths compact to the one with the smallest coordinates (document, word). A path
+   that is alone with its anchor does not branch and is settled as a whole.
+3. Where an anchor has several paths the graph branches. The edges of these paths compact
+   one by one.
+
+Every window then has the coordinates of its first occurrence, and is a repeat anywhere else.
+Each step is an aggregation that begins before the shuffle, or a join on doc_id, so no key
+gathers its rows in one task, however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlog.llm.passages import among, lone_paths
-from evlog.llm.sequences import (SPACED, covered, find_words, grouped, ranges, running_sums, signed, stretch_hash,
+from evlog.llm.passages import among, first_paths, lone_paths
+from evlog.llm.sequences import (SPACED, covered, find_words, ranges, running_sums, signed, stretch_hash,
                                  text_bytes, window_paths)
 from evlog.llm.store import add_columns, stored, table, text_slices
 
@@ -42,26 +44,21 @@ def _word_paths(window: int):
     return read
 
 
-def _first_windows(marked: DataFrame, window: int) -> DataFrame:
-    """Per document the windows, among those of its other paths, that no earlier place has."""
-    def paths_of(batches):
+def _first_edges(marked: DataFrame, window: int) -> DataFrame:
+    """Per document, in `_first`, the windows of branching paths that no earlier place has."""
+    def edges(batches):
         for batch in text_slices(batches):
             _, _, words, paths = _read(batch, window)
-            start = paths.first - words.offsets[paths.text]
-            left = np.flatnonzero(~among(batch, "_lone", paths.text, start))
+            left = np.flatnonzero(among(batch, "_branching", paths.text, paths.first - words.offsets[paths.text]))
             count = paths.last[left] - paths.first[left] + 1
-            at = ranges(paths.first[left], count)
-            edges = stretch_hash(running_sums(words.hashes), at, at + window)
+            at, text = ranges(paths.first[left], count), np.repeat(paths.text[left], count)
             yield pa.RecordBatch.from_arrays(
-                [signed(paths.anchor[left]), signed(paths.path[left]),
-                 batch.column("doc_id").take(pa.array(paths.text[left])), pa.array(start[left], pa.int32()),
-                 grouped(edges.view(np.int64), count, pa.int64())], names=["anchor", "path", "doc_id", "start", "edges"])
-
-    paths = marked.select("doc_id", "text", "_lone").mapInArrow(
-        paths_of, "anchor long, path long, doc_id long, start int, edges array<long>")
-    compact = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "edges")).alias("at"))
-    edges = compact.select("anchor", "at.doc_id", "at.start", F.posexplode("at.edges").alias("step", "edge"))
-    first = edges.groupBy("anchor", "edge").agg(F.min(F.struct("doc_id", (F.col("start") + F.col("step")).alias("start"))).alias("at"))
+                [signed(np.repeat(paths.anchor[left], count)), signed(stretch_hash(running_sums(words.hashes), at, at + window)),
+                 batch.column("doc_id").take(pa.array(text)), pa.array(at - words.offsets[text], pa.int32())],
+                names=["anchor", "edge", "doc_id", "start"])
+
+    rows = marked.mapInArrow(edges, "anchor long, edge long, doc_id long, start int")
+    first = rows.groupBy("anchor", "edge").agg(F.min(F.struct("doc_id", "start")).alias("at"))
     return first.groupBy("at.doc_id").agg(F.collect_list("at.start").alias("_first"))
 
 
@@ -77,14 +74,19 @@ def cut_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     unchanged and make no other row a repeat. Rows that share a doc_id count as one document,
     so equal ones stay equal.
     """
-    named = documents.where("doc_id is not null")
-    lone = stored(lone_paths(named, _word_paths(window)), "word-paths")
-    first = _first_windows(named.select("doc_id", "text").join(lone, "doc_id", "left"), window)
+    read = _word_paths(window)
+    lone = stored(lone_paths(documents.where("doc_id is not null"), read), "word-paths")
+    marked = documents.join(lone, "doc_id", "left")
+    branches = F.col("paths") > 1
+    paths = first_paths(marked, read).groupBy("doc_id").agg(
+        F.collect_list(F.when(~branches, F.col("start"))).alias("_whole"), F.collect_list(F.when(branches, F.col("start"))).alias("_branching"))
+    marked = marked.join(paths, "doc_id", "left")
+    marked = marked.join(_first_edges(marked, window), "doc_id", "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
         data, offsets, words, paths = _read(batch, window)
         rel = paths.first - words.offsets[paths.text]
-        left = np.flatnonzero(~among(batch, "_lone", paths.text, rel)
+        left = np.flatnonzero(~among(batch, "_lone", paths.text, rel) & ~among(batch, "_whole", paths.text, rel)
                               & batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[paths.text])
         count = paths.last[left] - paths.first[left] + 1
         at, text = ranges(paths.first[left], count), np.repeat(paths.text[left], count)
@@ -101,8 +103,7 @@ def cut_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         return {"text": pa.StringArray.from_buffers(len(batch), pa.py_buffer(sizes), pa.py_buffer(data[~drop])),
                 "n_words": np.diff(words.offsets), "n_removed": np.diff(removed[words.offsets])}
 
-    joined = documents.join(lone, "doc_id", "left").join(first, "doc_id", "left")
-    return add_columns(joined, cut, "text string, n_words long, n_removed long", drop=("_lone", "_first"))
+    return add_columns(marked, cut, "text string, n_words long, n_removed long", drop=("_lone", "_whole", "_branching", "_first"))
 
 
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
