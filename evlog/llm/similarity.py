@@ -113,19 +113,42 @@ def _candidates(documents: DataFrame, length: int, percent: int) -> DataFrame:
     return alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """One bit per slot: whether an odd number of elements falls into it. There are 2 to 4 slots an element.
+
+    Two sets differ in at least as many elements as their sketches differ in bits.
+    """
+    slots = 1 << max(2 * len(elements) - 1, 63).bit_length()
+    return np.packbits(np.bincount((elements & U64(slots - 1)).astype(np.int64), minlength=slots) & 1, bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many elements the sets of two sketches differ in at least."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ folded).sum())
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, U64), np.frombuffer(y, U64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    """Those of the pairs (a, b) whose sets are similar. Sketches sort out most others before whole sets are moved."""
+    def filtered(rows: DataFrame, column: str, test) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                keep = [test(*values) for values in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "nx", "ny")))]
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        x, y = (sets.select(F.col("doc_id").alias(node), F.col(column).alias(name), F.col("size").alias("n" + name))
+                for node, name in (("a", "x"), ("b", "y")))
+        return rows.join(x, "a").join(y, "b").select("a", "b", "x", "y", "nx", "ny").mapInArrow(run, "a long, b long")
+
+    def possible(x: bytes, y: bytes, nx: int, ny: int) -> bool:
+        return (100 + percent) * least_difference(x, y) <= (100 - percent) * (nx + ny)
+
+    def true(x: bytes, y: bytes, nx: int, ny: int) -> bool:
+        union = len(np.union1d(np.frombuffer(x, U64), np.frombuffer(y, U64)))
+        return 100 * (nx + ny - union) >= percent * union
 
-    x, y = (sets.select(F.col("doc_id").alias(node), F.col("elements").alias(name)) for node, name in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return filtered(filtered(pairs, "sketch", possible), "elements", true)
 
 
 def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
@@ -160,11 +183,11 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
             shared = np.array([len(n) for n in names]) > batch.column("alone").to_numpy(zero_copy_only=False)
             rows = np.flatnonzero(shared)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array([sets[i].tobytes() for i in rows], pa.binary()),
-                 pa.array([names[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], names=["doc_id", "elements", "signatures"])
+                [batch.column("doc_id").take(pa.array(rows)), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sets[i].tobytes() for i in rows], pa.binary()),
+                 pa.array([sketch(sets[i]) for i in rows], pa.binary()), pa.array([names[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], names=["doc_id", "size", "elements", "sketch", "signatures"])
 
     sets = stored(documents.select("doc_id", "text").join(wanted.fillna(0, "alone"), "doc_id").mapInArrow(
-        gather, "doc_id long, elements binary, signatures array<long>"), "shingle-sets")
+        gather, "doc_id long, size long, elements binary, sketch binary, signatures array<long>"), "shingle-sets")
     signed_ = sets.select("doc_id", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
