@@ -74,7 +74,8 @@ def shard_documents(rows: DataFrame, shards: int = 8, rounds: int = 6) -> DataFr
     for number in range(rounds):
         votes = state.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
         best = votes.groupBy("link").agg(F.sum("n").alias("_members"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("_wish"))
-        wished = stored(state.join(best, "link", "left"), "shards-wished")
+        alone = state.where("link is null").select("*", F.lit(None).cast("long").alias("_members"), F.lit(None).cast("int").alias("_wish"))
+        wished = stored(state.join(best, "link").unionByName(alone), "shards-wished")
         wishes = np.zeros((shards, shards))
         for r in wished.where("_wish != shard").groupBy("shard", "_wish").count().collect():
             wishes[r["shard"], r["_wish"]] = r["count"]
