@@ -31,7 +31,7 @@ from evlog.llm.store import add_columns, listed, stored, table, text_slices
 ANCHOR = 24
 #: Corpus text per group of suffix arrays (its repeated passages are a part of that), and the most
 #: distinct passages that one anchor may bring into a group.
-GROUP_BYTES, MOST = 1 << 20, 500
+GROUP_BYTES, MOST = 1 << 20, 4000
 
 
 def _byte_paths(shortest: int):
