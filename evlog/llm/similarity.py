@@ -61,13 +61,15 @@ def band_of(size: int) -> int:
     return number
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set of 64-bit hashes. Similar but unequal sets have one in common."""
-    size = len(elements)
+def signatures(elements: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Signatures of a sorted set of 64-bit hashes in each of its bands, and how many a similar set shares at least.
+
+    The lowest bit tells neighbouring bands apart.
+    """
+    size, out = len(elements), []
     if size * (100 - percent) < percent:  # even one more element is too much, so only equal sets are similar
-        return np.zeros(0, U64)
+        return out
     home = band_of(size)
-    out = []
     for number in (home, home + 1):
         band = allocation(number, percent)
         if number > home and 100 * size < percent * band.least:
@@ -77,13 +79,17 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         edges = np.searchsorted(part, np.arange(band.parts + 1))
         whole = sums[edges[1:]] - sums[edges[:-1]]
         name = mix(np.arange(band.parts, dtype=U64) + U64(number << 32))
-        empty = edges[1:] == edges[:-1]
-        # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
-        kept = ~empty if not band.leave_out and empty.sum() < band.spare else np.ones(band.parts, bool)
-        out.append(mix(whole + name)[kept])
+        empty, shared = edges[1:] == edges[:-1], 1
+        values = whole + name
         if band.leave_out:
-            out.append(mix(whole[part] - mix(elements) + name[part]))
-    return np.unique(np.concatenate(out))
+            values = np.r_[values, whole[part] - mix(elements) + name[part]]
+        elif empty.sum() < band.spare:
+            # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
+            largest = min(100 * size // percent, int(6 * GROWTH ** (number + 1)) - 1)
+            shared = max(1, band.parts - (100 - percent) * (size + largest) // (100 + percent) - int(empty.sum()))
+            values = values[~empty]
+        out.append((np.unique(mix(values) & ~U64(1) | U64(number & 1)), shared))
+    return out
 
 
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
@@ -102,15 +108,15 @@ def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id of the documents that share a signature with another one."""
+    """Per document how many of its signatures no other one has: `alone`, and `odd` of them with the lowest bit set."""
     def sign(batches):
         for batch in text_slices(batches):
-            row, value = _flat([signatures(s, percent) for s in shingle_sets(batch.column("text"), length)])
+            row, value = _flat([np.concatenate([v for v, _ in signatures(s, percent)] or [s[:0]]) for s in shingle_sets(batch.column("text"), length)])
             yield pa.RecordBatch.from_arrays([signed(value), batch.column("doc_id").take(pa.array(row))], names=["signature", "doc_id"])
 
     rows = documents.select("doc_id", "text").mapInArrow(sign, "signature long, doc_id long")
     alone = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    return alone.groupBy("doc_id").agg(F.count("*").alias("alone"), F.sum(F.col("signature").bitwiseAND(1)).alias("odd"))
 
 
 def sketch(elements: np.ndarray) -> bytes:
@@ -179,14 +185,17 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     def gather(batches):
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), length)
-            names = [signatures(s, percent) for s in sets]
-            shared = np.array([len(n) for n in names]) > batch.column("alone").to_numpy(zero_copy_only=False)
-            rows = np.flatnonzero(shared)
+            bands = [signatures(s, percent) for s in sets]
+            odd = batch.column("odd").to_pylist()
+            alone = [(a - o, o) for a, o in zip(batch.column("alone").to_pylist(), odd)]
+            # In some band enough signatures must occur elsewhere.
+            rows = [i for i, found in enumerate(bands) if any(len(v) - alone[i][int(v[0] & U64(1))] >= least for v, least in found)]
+            names = {i: np.concatenate([v for v, _ in bands[i]]) for i in rows}
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sets[i].tobytes() for i in rows], pa.binary()),
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sets[i].tobytes() for i in rows], pa.binary()),
                  pa.array([sketch(sets[i]) for i in rows], pa.binary()), pa.array([names[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], names=["doc_id", "size", "elements", "sketch", "signatures"])
 
-    sets = stored(documents.select("doc_id", "text").join(wanted.fillna(0, "alone"), "doc_id").mapInArrow(
+    sets = stored(documents.select("doc_id", "text").join(wanted.fillna(0, ["alone", "odd"]), "doc_id").mapInArrow(
         gather, "doc_id long, size long, elements binary, sketch binary, signatures array<long>"), "shingle-sets")
     signed_ = sets.select("doc_id", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
