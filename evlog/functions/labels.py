@@ -48,13 +48,13 @@ def entity_kind(entity_type: Column) -> Column:
 
 
 def blank_to_unknown(c: Column) -> Column:
-    """Zero-length key -> 'Unknown' (no trimming)."""
-    return F.when(F.length(c) == 0, F.lit("Unknown")).otherwise(c)
+    """Empty or white-space key -> 'Unknown'; others keep their white space."""
+    return F.when(c.rlike(r"(?U)^\s*$"), F.lit("Unknown")).otherwise(c)
 
 
 def type_label(key: Column) -> Column:
     """Entity-type or event-type key -> label: blank 'Unknown', type spellings -> 'Orders'/'Catalogs'."""
-    return (F.when(F.length(key) == 0, F.lit("Unknown"))
+    return (F.when(key.rlike(r"(?U)^\s*$"), F.lit("Unknown"))
             .when(key.isin(*ORDER_TYPES), F.lit("Orders"))
             .when(key.isin(*CATALOG_TYPES), F.lit("Catalogs"))
             .otherwise(key))

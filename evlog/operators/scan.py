@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evlog.session import checkpoint_root, cut_lineage
+
 # Width of one block of the order column (versions, ingest sequence numbers).
 BLOCK = 4096
 
@@ -90,11 +92,15 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     """Positions 1..n over the whole frame in `order`, without moving all rows into one task.
 
     Rows are range-partitioned on the order, numbered inside each range, and
-    shifted by the row counts of the earlier ranges (one row per range).
+    shifted by the row counts of the earlier ranges (one row per range). Range bounds are
+    sampled anew each time rows are partitioned, so the partitioned rows are kept in the
+    shared checkpoint folder and counted and numbered from there.
     """
+    checkpoint_root(df.sparkSession)  # raises where no folder is set
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     ranged = ranged.withColumn("_local", local)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

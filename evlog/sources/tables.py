@@ -71,11 +71,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream read of one table: every new file named `<name>.parquet*` in the folder.
-
-    The folder is watched as a file source; the glob keeps other tables out.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet*")
+    """Stream read of one table: every new file named `<name>.parquet*`, or within a folder of that name."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{_path(data_dir, name)}*")
