@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from evlog.llm.graph import components
 from evlog.llm.sequences import LOWER, SPACED, U64, find_words, mix, running_sums, signed, stretch_hash, text_bytes
-from evlog.llm.store import stored, table, text_slices
+from evlog.llm.store import listed, stored, table, text_slices
 
 #: Each band's sizes reach up to GROWTH times its least size.
 GROWTH = 1.6
@@ -61,14 +61,11 @@ def band_of(size: int) -> int:
     return number
 
 
-def signatures(elements: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
-    """Signatures of a sorted set of 64-bit hashes in each of its bands, and how many a similar set shares at least.
-
-    The lowest bit tells neighbouring bands apart.
-    """
-    size, out = len(elements), []
+def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of a sorted set of 64-bit hashes. Similar but unequal sets have one in common."""
+    size, out = len(elements), [elements[:0]]
     if size * (100 - percent) < percent:  # even one more element is too much, so only equal sets are similar
-        return out
+        return out[0]
     home = band_of(size)
     for number in (home, home + 1):
         band = allocation(number, percent)
@@ -79,17 +76,17 @@ def signatures(elements: np.ndarray, percent: int) -> list[tuple[np.ndarray, int
         edges = np.searchsorted(part, np.arange(band.parts + 1))
         whole = sums[edges[1:]] - sums[edges[:-1]]
         name = mix(np.arange(band.parts, dtype=U64) + U64(number << 32))
-        empty, shared = edges[1:] == edges[:-1], 1
         values = whole + name
         if band.leave_out:
-            values = np.r_[values, whole[part] - mix(elements) + name[part]]
-        elif empty.sum() < band.spare:
-            # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
-            largest = min(100 * size // percent, int(6 * GROWTH ** (number + 1)) - 1)
-            shared = max(1, band.parts - (100 - percent) * (size + largest) // (100 + percent) - int(empty.sum()))
-            values = values[~empty]
-        out.append((np.unique(mix(values) & ~U64(1) | U64(number & 1)), shared))
-    return out
+            out += [values, whole[part] - mix(elements) + name[part]]
+            continue
+        # A small set differs from similar ones in less than the band allows, so its first parts suffice.
+        largest = min(100 * size // percent, int(6 * GROWTH ** (number + 1)) - 1)
+        enough = min(band.parts, (100 - percent) * (size + largest) // (100 + percent) + band.spare)
+        values, empty = values[:enough], (edges[1:] == edges[:-1])[:enough]
+        # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
+        out.append(values[~empty] if empty.sum() < band.spare else values)
+    return np.unique(mix(np.concatenate(out)))
 
 
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
@@ -108,15 +105,18 @@ def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document how many of its signatures no other one has: `alone`, and `odd` of them with the lowest bit set."""
+    """Per document which of its signatures, by their place in order, no other one has: `alone`."""
     def sign(batches):
         for batch in text_slices(batches):
-            row, value = _flat([np.concatenate([v for v, _ in signatures(s, percent)] or [s[:0]]) for s in shingle_sets(batch.column("text"), length)])
-            yield pa.RecordBatch.from_arrays([signed(value), batch.column("doc_id").take(pa.array(row))], names=["signature", "doc_id"])
+            row, value = _flat([signatures(s, percent) for s in shingle_sets(batch.column("text"), length)])
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            yield pa.RecordBatch.from_arrays([signed(value), batch.column("doc_id").take(pa.array(row)), pa.array(place, pa.int32())],
+                                             names=["signature", "doc_id", "place"])
 
-    rows = documents.select("doc_id", "text").mapInArrow(sign, "signature long, doc_id long")
-    alone = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return alone.groupBy("doc_id").agg(F.count("*").alias("alone"), F.sum(F.col("signature").bitwiseAND(1)).alias("odd"))
+    rows = documents.select("doc_id", "text").mapInArrow(sign, "signature long, doc_id long, place int")
+    alone = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"),
+                                           F.min("place").alias("place")).where("n = 1")
+    return alone.groupBy("doc_id").agg(F.collect_list("place").alias("alone"))
 
 
 def sketch(elements: np.ndarray) -> bytes:
@@ -135,8 +135,8 @@ def least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ folded).sum())
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar. Sketches sort out most others before whole sets are moved."""
+def _similar(pairs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar. Sketches sort out most others before whole texts are moved."""
     def filtered(rows: DataFrame, column: str, test) -> DataFrame:
         def run(batches):
             for batch in batches:
@@ -150,11 +150,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def possible(x: bytes, y: bytes, nx: int, ny: int) -> bool:
         return (100 + percent) * least_difference(x, y) <= (100 - percent) * (nx + ny)
 
-    def true(x: bytes, y: bytes, nx: int, ny: int) -> bool:
-        union = len(np.union1d(np.frombuffer(x, U64), np.frombuffer(y, U64)))
+    def true(x: str, y: str, nx: int, ny: int) -> bool:
+        union = len(np.union1d(*shingle_sets(pa.array([x, y]), length)))
         return 100 * (nx + ny - union) >= percent * union
 
-    return filtered(filtered(pairs, "sketch", possible), "elements", true)
+    return filtered(filtered(pairs, "sketch", possible), "text", true)
 
 
 def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
@@ -162,8 +162,8 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
 
     Words are runs of bytes between ASCII white space, with A-Z lower-cased. A text with fewer
     than `length` words is one n-gram. Null texts and texts without words have no n-grams and no
-    links. Rows without doc_id are returned with a null component and link with nothing; rows
-    that share a doc_id count as one document, whose links are those of all its texts.
+    links. Rows without doc_id are returned with a null component and link with nothing. Rows that
+    share a doc_id should hold the same text; of different texts under one id links may be missed.
     """
     def measure(batches):
         for batch in text_slices(batches):
@@ -185,22 +185,26 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     def gather(batches):
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), length)
-            bands = [signatures(s, percent) for s in sets]
-            odd = batch.column("odd").to_pylist()
-            alone = [(a - o, o) for a, o in zip(batch.column("alone").to_pylist(), odd)]
-            # In some band enough signatures must occur elsewhere.
-            rows = [i for i, found in enumerate(bands) if any(len(v) - alone[i][int(v[0] & U64(1))] >= least for v, least in found)]
-            names = {i: np.concatenate([v for v, _ in bands[i]]) for i in rows}
+            row, place = listed(batch.column("alone"))
+            cuts = np.searchsorted(row, np.arange(len(sets) + 1))
+            shared = []
+            for s, a, b in zip(sets, cuts, cuts[1:]):
+                names = signatures(s, percent)
+                shared.append(np.delete(names, place[a:b][place[a:b] < len(names)]))
+            rows = [i for i, names in enumerate(shared) if len(names)]
+            kept = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sets[i].tobytes() for i in rows], pa.binary()),
-                 pa.array([sketch(sets[i]) for i in rows], pa.binary()), pa.array([names[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], names=["doc_id", "size", "elements", "sketch", "signatures"])
+                [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
+                 kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
+                names=["doc_id", "size", "sketch", "text", "signatures"])
 
-    sets = stored(documents.select("doc_id", "text").join(wanted.fillna(0, ["alone", "odd"]), "doc_id").mapInArrow(
-        gather, "doc_id long, size long, elements binary, sketch binary, signatures array<long>"), "shingle-sets")
+    # Texts are kept and not their sets, which take more room.
+    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
+        gather, "doc_id long, size long, sketch binary, text string, signatures array<long>"), "shingle-sets")
     signed_ = sets.select("doc_id", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = stored(_similar(star, sets, percent), "similar")
+    links = stored(_similar(star, sets, length, percent), "similar")
 
     found = components(links)
     grouped = signed_.join(centre.select("signature"), "signature").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -209,7 +213,7 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     apart = stored(grouped.join(split.select("signature"), "signature"), "apart")
     left, right = apart.toDF("signature", "a", "ca"), apart.toDF("signature", "b", "cb")
     rest = left.join(right, "signature").where("ca < cb").select("a", "b").distinct().join(star, ["a", "b"], "left_anti")
-    more = _similar(rest, sets, percent)
+    more = _similar(rest, sets, length, percent)
 
     final = components(links.union(more).union(same))
     return sizes.join(final, sizes["doc_id"] == final["node"], "left").select(
