@@ -34,6 +34,8 @@ from evlog.llm.store import listed, stored, table, text_slices
 GROWTH = 1.6
 #: Elements that a part should hold on average to be worth a signature of its own.
 SELECTIVE = 3.5
+#: So many parts without elements make a set index these, too.
+EMPTY = 3
 
 
 class Band(NamedTuple):
@@ -49,8 +51,9 @@ def allocation(number: int, percent: int) -> Band:
     """The cheapest split of a band: its signatures against how well they tell sets apart."""
     least, beyond = int(6 * GROWTH ** number), int(6 * GROWTH ** (number + 1))
     differences = (100 - percent) * 2 * (beyond - 1) // (100 + percent)
-    if least / (differences + 3) >= SELECTIVE:
-        return Band(number, least, differences + 3, 3, False)
+    spare = EMPTY + differences // 12
+    if least / (differences + spare) >= SELECTIVE:
+        return Band(number, least, differences + spare, spare, False)
     return Band(number, least, differences // 2 + 1, 1, True)
 
 
@@ -85,10 +88,16 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         enough = min(band.parts, (100 - percent) * (size + largest) // (100 + percent) + band.spare)
         values, empty = values[:enough], (edges[1:] == edges[:-1])[:enough]
         # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
-        out.append(values[~empty] if empty.sum() < band.spare else values)
+        out.append(values[~empty] if empty.sum() < EMPTY else values)
     return np.unique(mix(np.concatenate(out)))
 
 
+def least_shared(size: int, percent: int) -> int:
+    """How many signatures a set of this size shares at least with a similar one that is no smaller."""
+    band = allocation(band_of(size), percent)
+    return 1 if band.leave_out else band.spare - EMPTY + 1
+
+
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
     """Per text the sorted distinct hashes of its `length`-word sequences; a shorter text is one sequence."""
     data, offsets = text_bytes(column)
@@ -194,25 +203,29 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
             rows = [i for i, names in enumerate(shared) if len(names)]
             kept = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
+                [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()),
+                 pa.array([least_shared(len(sets[i]), percent) for i in rows], pa.int32()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
                  kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
-                names=["doc_id", "size", "sketch", "text", "signatures"])
+                names=["doc_id", "size", "least", "sketch", "text", "signatures"])
 
     # Texts are kept and not their sets, which take more room.
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        gather, "doc_id long, size long, sketch binary, text string, signatures array<long>"), "shingle-sets")
-    signed_ = sets.select("doc_id", F.explode("signatures").alias("signature"))
+        gather, "doc_id long, size long, least int, sketch binary, text string, signatures array<long>"), "shingle-sets")
+    signed_ = sets.select("doc_id", "least", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = stored(_similar(star, sets, length, percent), "similar")
 
     found = components(links)
     grouped = signed_.join(centre.select("signature"), "signature").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"), "least")
     split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = stored(grouped.join(split.select("signature"), "signature"), "apart")
-    left, right = apart.toDF("signature", "a", "ca"), apart.toDF("signature", "b", "cb")
-    rest = left.join(right, "signature").where("ca < cb").select("a", "b").distinct().join(star, ["a", "b"], "left_anti")
+    left, right = apart.toDF("signature", "a", "ca", "la"), apart.toDF("signature", "b", "cb", "lb")
+    # All signatures that such a pair shares are here, and one or two are not enough for most sizes.
+    shared = left.join(right, "signature").where("ca < cb").groupBy("a", "b").agg(
+        F.count("*").alias("n"), F.min(F.least("la", "lb")).alias("least")).where("n >= least")
+    rest = shared.select("a", "b").join(star, ["a", "b"], "left_anti")
     more = _similar(rest, sets, length, percent)
 
     final = components(links.union(more).union(same))
