@@ -120,7 +120,7 @@ def _passages(marked: DataFrame, shortest: int) -> DataFrame:
 
 
 def repeat_groups(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
-    """Every maximal repeat within the passages: repeat_id, doc_id, start (byte) and length of each occurrence.
+    """The longest maximal repeat at every place where one starts: repeat_id, doc_id, start (byte) and length.
 
     The passages' anchors are dealt into `groups` groups, each searched in one go.
     """
@@ -132,12 +132,14 @@ def repeat_groups(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
         cuts = [0, *(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]
         out: tuple[list, ...] = ([], [], [], [])
         several = [i for a, b in zip(cuts, cuts[1:]) if b - a > 1 for i in range(a, b)]
+        longest: dict[tuple[int, int], bytes] = {}
         for text, found in maximal_repeats([pieces[i] for i in several], shortest) if several else ():
-            name = int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
-            for p, a in found:
-                i = several[p]
-                for column, value in zip(out, (name, doc[i], start[i] + a, len(text))):
-                    column.append(value)
+            for place in found:
+                longest[place] = max(longest.get(place, b""), text, key=len)
+        for (p, a), text in longest.items():
+            i, name = several[p], int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
+            for column, value in zip(out, (name, doc[i], start[i] + a, len(text))):
+                column.append(value)
         return pa.table({"repeat_id": pa.array(out[0], pa.int64()), "doc_id": pa.array(out[1], pa.int64()),
                          "start": pa.array(out[2], pa.int32()), "length": pa.array(out[3], pa.int32())})
 
