@@ -33,9 +33,11 @@ from evlog.llm.store import listed, stored, table, text_slices
 #: Each band's sizes reach up to GROWTH times its least size.
 GROWTH = 1.6
 #: Elements that a part should hold on average to be worth a signature of its own.
-SELECTIVE = 3.5
+SELECTIVE = 2.4
 #: So many parts without elements make a set index these, too.
 EMPTY = 3
+#: 64-bit words of the short sketch that goes along with signatures.
+SHORT = 16
 
 
 class Band(NamedTuple):
@@ -128,12 +130,12 @@ def _candidates(documents: DataFrame, length: int, percent: int) -> DataFrame:
     return alone.groupBy("doc_id").agg(F.collect_list("place").alias("alone"))
 
 
-def sketch(elements: np.ndarray) -> bytes:
-    """One bit per slot: whether an odd number of elements falls into it. There are 2 to 4 slots an element.
+def sketch(elements: np.ndarray, slots: int = 0) -> bytes:
+    """One bit per slot: whether an odd number of elements falls into it. There are 2 to 4 slots an element by default.
 
     Two sets differ in at least as many elements as their sketches differ in bits.
     """
-    slots = 1 << max(2 * len(elements) - 1, 63).bit_length()
+    slots = slots or 1 << max(2 * len(elements) - 1, 63).bit_length()
     return np.packbits(np.bincount((elements & U64(slots - 1)).astype(np.int64), minlength=slots) & 1, bitorder="little").tobytes()
 
 
@@ -205,12 +207,12 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
             yield pa.RecordBatch.from_arrays(
                 [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()),
                  pa.array([least_shared(len(sets[i]), percent) for i in rows], pa.int32()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
-                 kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
-                names=["doc_id", "size", "least", "sketch", "text", "signatures"])
+                 pa.array([np.frombuffer(sketch(sets[i], 64 * SHORT), np.int64) for i in rows], pa.list_(pa.int64())), kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
+                names=["doc_id", "size", "least", "sketch", "short", "text", "signatures"])
 
     # Texts are kept and not their sets, which take more room.
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        gather, "doc_id long, size long, least int, sketch binary, text string, signatures array<long>"), "shingle-sets")
+        gather, "doc_id long, size long, least int, sketch binary, short array<long>, text string, signatures array<long>"), "shingle-sets")
     signed_ = sets.select("doc_id", "least", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
@@ -220,11 +222,16 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     grouped = signed_.join(centre.select("signature"), "signature").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"), "least")
     split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(grouped.join(split.select("signature"), "signature"), "apart")
-    left, right = apart.toDF("signature", "a", "ca", "la"), apart.toDF("signature", "b", "cb", "lb")
+    apart = stored(grouped.join(split.select("signature"), "signature").join(sets.select("doc_id", "size", "short"), "doc_id"), "apart")
+    left, right = (apart.select("signature", *(F.col(c).alias(c + side) for c in ("doc_id", "component", "least", "size", "short"))) for side in "ab")
+    # The join itself leaves out pairs whose short sketches differ too much, so that few of them are made.
+    differ = sum(F.bit_count(F.col("shorta")[i].bitwiseXOR(F.col("shortb")[i])) for i in range(SHORT))
+    near = left.join(right, (left["signature"] == right["signature"]) & (F.col("componenta") < F.col("componentb"))
+                     & ((100 + percent) * differ <= (100 - percent) * (F.col("sizea") + F.col("sizeb")))
+                     & (100 * F.least("sizea", "sizeb") >= percent * F.greatest("sizea", "sizeb")))
     # All signatures that such a pair shares are here, and one or two are not enough for most sizes.
-    shared = left.join(right, "signature").where("ca < cb").groupBy("a", "b").agg(
-        F.count("*").alias("n"), F.min(F.least("la", "lb")).alias("least")).where("n >= least")
+    shared = near.groupBy(F.col("doc_ida").alias("a"), F.col("doc_idb").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least("leasta", "leastb")).alias("least")).where("n >= least")
     rest = shared.select("a", "b").join(star, ["a", "b"], "left_anti")
     more = _similar(rest, sets, length, percent)
 
