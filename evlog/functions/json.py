@@ -15,9 +15,19 @@ ZERO_UUID = "00000000-0000-0000-0000-000000000000"
 UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
 
 
+def is_single(text: Column) -> Column:
+    """True when nothing but white space follows the JSON value, which the parser itself does not check.
+
+    Put into an array the text is one element, and two with another one behind it. Text that closes
+    the array early gives the same number both times.
+    """
+    return ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+
+
 def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text -> VARIANT; null when the text is not one valid JSON value."""
+    return F.try_parse_json(F.when(is_single(text), text))
 
 
 def vtype(v: Column, path: str = "$") -> Column:

@@ -56,6 +56,9 @@ def compile_mapping(mapping: Mapping[str, tuple[str, str]], event_schema: Struct
         elif scope == "record":
             if not rest or _field(record_schema, rest.split(".")) is None:
                 raise ValueError(f"column {name}: unknown record path {rest!r}")
+            parts = rest.split(".")
+            if any(isinstance(_field(record_schema, parts[:n + 1]), ArrayType) for n in range(len(parts))):
+                raise ValueError(f"column {name}: {rest!r} has many values, a column holds one")
             col = F.col(f"{record}.{rest}")
         else:
             raise ValueError(f"column {name}: unknown source {source!r}")
@@ -159,6 +162,8 @@ def _masked_root(col: Column, dtype: StructType, tree: dict) -> Column | None:
         if isinstance(t, ArrayType):
             if not isinstance(t.elementType, StructType):
                 return c
+            if walk(c[0], t.elementType, node, False) is None:
+                return None
             return F.transform(c, lambda x: walk(x, t.elementType, node, False))
         if not isinstance(t, StructType):
             return c

@@ -18,11 +18,10 @@ from evlog.functions.labels import CANONICAL_TYPES, entity_kind
 from evlog.operators import records as R
 from evlog.operators.log import log_versions
 from evlog.operators.reconcile import per_target
-from evlog.plans.reconcile import expand
+from evlog.plans.reconcile import expand, raised_tracker
 from evlog.session import cut_lineage
 from evlog.sources import read_table
 
-REPAIRED_TARGETS = ["LogStore", "DocStore", "SearchIndex"]
 ALL_TARGETS = ["LogStore", "DocStore", "SearchIndex", "VersionTracker"]
 
 
@@ -65,7 +64,7 @@ def _doc_check(stores: Stores) -> DataFrame:
                     F.lit(False).alias("full_history")))
 
 
-def stale_pairs(stores: Stores, targets: list[str] = REPAIRED_TARGETS) -> DataFrame:
+def stale_pairs(stores: Stores, targets: list[str] = ALL_TARGETS) -> DataFrame:
     """(entity_id, entity_type, target) pairs of tracked entities not at their expected version."""
     st = stores.state.withColumn("kind", entity_kind(F.col("entity_type")))
     covered = (st.join(stores.log, ["entity_id", "kind"], "inner")
@@ -86,7 +85,10 @@ def stale_pairs(stores: Stores, targets: list[str] = REPAIRED_TARGETS) -> DataFr
 
 
 def heal_round(stores: Stores, events: DataFrame, live_keys: DataFrame) -> tuple[Stores, DataFrame]:
-    """One repair round; returns the stores after it and the resends it made."""
+    """One repair round; returns the stores after it and the resends it made.
+
+    Besides the resends, a rebuild raises the version tracker to the entity's newest event.
+    """
     reported = _log_check(stores).unionByName(_doc_check(stores)).unionByName(stores.failures)
     requests = (reported.groupBy("entity_type", "entity_id", "full_history")
                 .agg(F.array_sort(F.collect_set("failed_target")).alias("targets")))
@@ -101,7 +103,9 @@ def heal_round(stores: Stores, events: DataFrame, live_keys: DataFrame) -> tuple
     log = cut_lineage(stores.log.unionByName(new_log).distinct())
     new_docs = projected.where(F.col("target") != "LogStore").select(
         "target", "entity_type", "entity_id", F.col("version").alias("stored_version"))
-    docs = cut_lineage(stores.docs.unionByName(new_docs).groupBy("target", "entity_type", "entity_id")
+    tracked = raised_tracker(stores.docs.where(F.col("target") == "VersionTracker"), requests, events).select(
+        F.lit("VersionTracker").alias("target"), "entity_type", "entity_id", F.col("version").alias("stored_version"))
+    docs = cut_lineage(stores.docs.unionByName(new_docs).unionByName(tracked).groupBy("target", "entity_type", "entity_id")
                        .agg(F.max("stored_version").alias("stored_version")))
     no_failures = stores.failures.limit(0)
     return Stores(stores.state, log, docs, no_failures), resends

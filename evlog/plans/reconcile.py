@@ -57,10 +57,10 @@ def _healed_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convergence_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store target: tracked entities, how many reached their expected version, how many are stale."""
-    healed = _healed_all(spark, data_dir)
-    return (healed.groupBy("target")
-            .agg(F.count(F.lit(1)).alias("entities"),
-                 F.count(F.when(F.col("healed"), 1)).alias("healed"))
+    counts = _healed_all(spark, data_dir).groupBy("target").agg(
+        F.count(F.lit(1)).alias("entities"), F.count(F.when(F.col("healed"), 1)).alias("healed"))
+    # A target has its row even when nothing is tracked.
+    return (spark.range(1).select(RC.per_target(RC.ALL_TARGETS)).join(counts, "target", "left").na.fill(0)
             .withColumn("stale", F.col("entities") - F.col("healed")))
 
 
@@ -85,6 +85,23 @@ def view_lag_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                          (tracked > F.coalesce("stored_version", F.lit(0))).alias("is_rebuilding"))
 
 
+def raised_tracker(tracker: DataFrame, requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Tracked versions after a rebuild: each requested entity at its newest event's version, none lowered."""
+    keys = ["entity_type", "entity_id"]
+    current = (events.join(requests.select(*keys).distinct(), keys, "left_semi")
+               .groupBy(*keys).agg(F.max("version").alias("_current")))
+    before = tracker.groupBy(*keys).agg(F.max("stored_version").alias("previous_version"))
+    return before.join(current, keys, "full").select(
+        *keys, "previous_version", F.greatest("previous_version", "_current").alias("version"))
+
+
+def raise_tracker_on_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version tracker after the open rebuild requests, so that readers see stale views as being rebuilt."""
+    return raised_tracker(_t(spark, data_dir, "store_versions").where(F.col("target") == "VersionTracker"),
+                          _t(spark, data_dir, "reconcile_failures").where(F.col("dispatched_at").isNull()),
+                          _t(spark, data_dir, "domain_events"))
+
+
 def reader_heal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions readers were told about but the tracker lacks, as latest rebuilds for the tracker."""
     fb = _t(spark, data_dir, "feedback").where(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from evlog.functions.time import bucket_start
 from evlog.operators import records as R
 from evlog.operators.flatten import CATALOG_COLUMNS, ORDER_COLUMNS, flatten_catalog, flatten_orders
-from evlog.operators.log import IDENTITY, LOG_COLUMNS, with_occurred_date
+from evlog.operators.log import IDENTITY, LOG_COLUMNS, earliest_by, with_occurred_date
 from evlog.plans.failures import failure_table
 from evlog.plans.feed import FEED_COLUMNS, lookup_misses
 from evlog.plans.reconcile import track_expected
@@ -134,21 +134,24 @@ def stream_track_max_versions(spark: SparkSession, data_dir: str, out: str | Non
 
 def start_first_deliveries(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                            trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """First delivery per event id; processed ids stay in the state store across restarts."""
-    feed = stream_table(spark, data_dir, "thin_events")
-    rest = [c for c in FEED_COLUMNS if c != "event_id"]
-    agg = (feed.groupBy("event_id").agg(F.min_by(F.struct(*rest), F.col("arrival_seq")).alias("_r"))
-           .select("event_id", *[F.col(f"_r.{c}").alias(c) for c in rest]))
-    return _start_changes(agg, table, checkpoint, trigger)
+    """First delivery per event id; ids that an earlier micro-batch wrote are never written again."""
+    write = batch_writer(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        firsts = earliest_by(batch, ["event_id"], "arrival_seq").select(*FEED_COLUMNS)
+        if batch_id > 0:
+            known = read_batches(batch.sparkSession, table, "event_id string, batch_id long").where(F.col("batch_id") < batch_id)
+            firsts = firsts.join(known, "event_id", "left_anti")
+        write(firsts, batch_id)
+
+    writer = stream_table(spark, data_dir, "thin_events").writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, trigger).start()
 
 
 def stream_drop_duplicate_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     table, checkpoint = job_folders(spark, "drop_duplicate_messages", out)
     drain(start_first_deliveries(spark, data_dir, table, checkpoint, trigger=None))
-    firsts = read_batches(spark, table)
-    rest = [c for c in FEED_COLUMNS if c != "event_id"]
-    return (firsts.groupBy("event_id").agg(F.min_by(F.struct(*rest), F.col("arrival_seq")).alias("_r"))
-            .select("event_id", *[F.col(f"_r.{c}").alias(c) for c in rest]))
+    return read_batches(spark, table).select(*FEED_COLUMNS)
 
 
 def start_failures(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
@@ -184,9 +187,16 @@ def stream_track_expected_versions(spark: SparkSession, data_dir: str, out: str
 
 # ---- change feed -> stores ----------------------------------------------------------------------
 
-def live_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live archive keys with their record as JSON (the lookup side of the feed jobs)."""
-    live = R.live_records(read_table(spark, data_dir, "entity_records"))
+def live_payloads(spark: SparkSession, data_dir: str, messages: DataFrame | None = None) -> DataFrame:
+    """Live archive keys with their record as JSON, those of the messages alone if given.
+
+    The feed jobs call this in every micro-batch, which lists the archive's files anew:
+    records written since the stream started are found.
+    """
+    records = read_table(spark, data_dir, "entity_records")
+    if messages is not None:
+        records = records.join(messages.select(*R.KEY).distinct(), R.KEY, "left_semi")
+    live = R.live_records(records)
     return live.select(*R.KEY, R.record_json(live).alias("payload"))
 
 
@@ -195,11 +205,11 @@ def start_feed_to_log(spark: SparkSession, data_dir: str, table: str, failures:
                       trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Route feed messages to the log store, look up their records by key, append log rows, and
     append lookup misses to the failure table, both per micro-batch."""
-    lookup = live_payloads(spark, data_dir)
     feed = R.for_target(stream_table(spark, data_dir, "thin_events"), target)
     write_rows, write_misses = batch_writer(table), batch_writer(failures)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        lookup = live_payloads(batch.sparkSession, data_dir, batch)
         rows = batch.join(lookup, R.KEY, "inner").select(
             "event_id", "event_type", "occurred_at", "entity_id", "entity_type",
             F.col("version").alias("entity_version"), "payload")
@@ -220,20 +230,28 @@ def project_feed_to_log(spark: SparkSession, data_dir: str, out: str | None = No
 def start_document_upserts(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                            target: str = "DocStore", trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """One current document per entity, highest version winning whatever the arrival order."""
-    lookup = live_payloads(spark, data_dir)
     feed = R.for_target(stream_table(spark, data_dir, "thin_events"), target)
-    candidates = feed.join(lookup, R.KEY, "inner")
-    agg = (candidates.groupBy("entity_type", "entity_id")
-           .agg(F.max_by(F.struct("version", F.col("occurred_at").alias("last_modified"),
-                                  F.col("payload").alias("document")), F.col("version")).alias("_d"))
-           .select("entity_type", "entity_id", "_d.version", "_d.last_modified", "_d.document"))
-    return _start_changes(agg, table, checkpoint, trigger)
+    write = batch_writer(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = batch.join(live_payloads(batch.sparkSession, data_dir, batch), R.KEY, "inner")
+        write(newest_documents(found.select(*R.KEY, F.col("occurred_at").alias("last_modified"), F.col("payload").alias("document"))), batch_id)
+
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, trigger).start()
+
+
+def newest_documents(documents: DataFrame) -> DataFrame:
+    """The document of each entity's highest version."""
+    return (documents.groupBy("entity_type", "entity_id")
+            .agg(F.max_by(F.struct("version", "last_modified", "document"), F.col("version")).alias("_d"))
+            .select("entity_type", "entity_id", "_d.version", "_d.last_modified", "_d.document"))
 
 
 def upsert_order_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     table, checkpoint = job_folders(spark, "upsert_order_documents", out)
     drain(start_document_upserts(spark, data_dir, table, checkpoint, trigger=None))
-    return latest_changes(read_batches(spark, table), ["entity_type", "entity_id"])
+    return newest_documents(read_batches(spark, table))
 
 
 # ---- commands matched to notifications (stream-stream join) -----------------------------------

@@ -88,3 +88,21 @@ def test_masked_order_records_job(spark, sf001):
     assert record["customer"].dataType.fieldNames() == ["email"]
     assert record["lineItems"].dataType.elementType.fieldNames() == ["sku", "unitPrice"]
     assert out.count() == feed.order_json_payload(spark, sf001).count()
+
+
+def test_unknown_names_inside_an_array_are_ignored(records):
+    masked = records.select(P.apply_mask(F.col("r"), _schema(records), ["orderId", "lineItems.nope"]).alias("m"))
+    assert masked.schema["m"].dataType.fieldNames() == ["orderId"] and masked.count() == 2
+
+
+def test_mapped_columns_refuse_paths_with_many_values(records):
+    with pytest.raises(ValueError, match="many values"):
+        P.compile_mapping({"sku": ("record.lineItems.sku", "string")}, records.schema, _schema(records))
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1}', True), (' {"a":[1,{"b":"]"}]} \n', True), ('{"a":1} x', False), ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False),
+    ('{"a":1}] x', False), ('{"a":1},0] x', False), ('{"a":', False), ("", False), (None, False), ("[1]", False)])
+def test_payload_is_one_whole_object(spark, text, whole):  # broken texts are made up
+    from evlog.functions import json as J
+    assert spark.createDataFrame([(text,)], "t string").select(J.is_object(J.parse(F.col("t")))).first()[0] is whole

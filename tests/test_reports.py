@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import duck, rows_of_duck, rows_of_spark
-from evlog.plans import analytics, heal
+from evlog.plans import analytics, heal, reconcile
 from evlog.plans.sql import reference_sql
 
 
@@ -28,6 +28,12 @@ def test_repair_rounds_never_add_stale_pairs(spark, sf001):
     assert after_one.where("NOT stale_before").count() == 0
 
 
+def test_stale_pairs_agree_with_the_verdict(spark, sf001):
+    stale = heal.stale_pairs(heal.load_stores(spark, sf001)).groupBy("target").count().collect()
+    verdict = reconcile.convergence_verdict(spark, sf001).collect()
+    assert len(verdict) == 4 and {r["target"]: r["count"] for r in stale} == {r.target: r.stale for r in verdict if r.stale}
+
+
 def test_full_search_pages_and_totals(spark, sf001):
     from pyspark.sql import functions as F
     from evlog.plans import search

@@ -90,3 +90,26 @@ def test_restart_counts_each_identity_once(spark, sf001):
     assert spark.read.parquet(f"{out}/log").count() == read_table(spark, sf001, "change_log").count()
     assert pc.sum(pq.read_table(os.path.join(sf001, "change_log.parquet")).column("ingest_seq")).as_py() == \
         spark.read.parquet(f"{out}/log").agg(F.sum("ingest_seq")).first()[0]
+
+
+def test_second_deliveries_and_new_records_after_a_restart(spark, sf001):
+    src, out = tempfile.mkdtemp(prefix="evlog-src-"), _out()
+    feed = pq.read_table(os.path.join(sf001, "thin_events.parquet"))
+    records = pq.read_table(os.path.join(sf001, "entity_records.parquet"))
+    half = records.num_rows // 2
+    pq.write_table(feed, f"{src}/thin_events.parquet")
+    pq.write_table(records.slice(0, half), f"{src}/entity_records.parquet")
+
+    def run():
+        jobs.drain(jobs.start_first_deliveries(spark, src, f"{out}/firsts", f"{out}/_firsts", trigger=None))
+        jobs.drain(jobs.start_feed_to_log(spark, src, f"{out}/log", f"{out}/misses", f"{out}/_log", trigger=None))
+
+    run()
+    pq.write_table(feed, f"{src}/thin_events.parquet.2")  # every message is delivered again
+    pq.write_table(records, f"{src}/entity_records.parquet")
+    run()
+    firsts = spark.read.parquet(f"{out}/firsts")
+    assert firsts.count() == len(pc.unique(feed.column("event_id")))
+    second = spark.read.parquet(f"{out}/log").where("batch_id = 1")
+    want = R.for_target(read_table(spark, sf001, "thin_events"), "LogStore").join(jobs.live_payloads(spark, sf001), R.KEY)
+    assert second.count() == want.count()
