@@ -41,9 +41,14 @@ def rekey_change_log(spark: SparkSession, data_dir: str, table_root: str) -> str
 
 
 def rebuild_flat_tables(spark: SparkSession, data_dir: str, order_table: str, catalog_table: str) -> None:
-    """Truncate and refill the flat order and catalog tables from the compacted log."""
-    sinks.overwrite_partitioned(log.rebuild_order_analytics(spark, data_dir), order_table)
-    sinks.overwrite_partitioned(log.rebuild_catalog_analytics(spark, data_dir), catalog_table)
+    """Refill the flat order and catalog tables from the compacted log; each becomes current once it is whole."""
+    sinks.write_version(log.rebuild_order_analytics(spark, data_dir), order_table, partition_by="occurred_date")
+    sinks.write_version(log.rebuild_catalog_analytics(spark, data_dir), catalog_table, partition_by="occurred_date")
+
+
+def raise_tracker(spark: SparkSession, data_dir: str, tracker_table: str) -> str:
+    """Write the version tracker as it is after the open rebuild requests; returns the version."""
+    return sinks.write_version(reconcile.raise_tracker_on_rebuild(spark, data_dir), tracker_table)
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str, quarantine_table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Table writers: partitioned overwrite, append, and swap-after-success.
+"""Table writers: append, and swap-after-success.
 
 Tables are parquet folders.  A rebuild writes a complete new folder and only
 then points readers at it, so a failed or half-finished job never leaves a
@@ -12,12 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_by: str = "occurred_date") -> None:
-    """Truncate-and-refill of a table partitioned by date, rows clustered by date for min/max skipping."""
-    (df.repartition(partition_by).sortWithinPartitions(partition_by)
-     .write.mode("overwrite").partitionBy(partition_by).parquet(path))
-
-
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -26,9 +20,12 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def write_version(df: DataFrame, table_root: str, partition_by: str | None = None) -> str:
-    """Write a complete new version folder of a table and return it once the write has succeeded."""
+    """Write a complete new version folder of a table and return it once the write has succeeded.
+
+    Rows are gathered by `partition_by` for few files; Spark splits a large partition over several tasks.
+    """
     target = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -59,3 +60,24 @@ def test_rejects_and_snapshots(spark, sf001):
     assert spark.read.parquet(rejects).count() == bad
     tables.append_due_snapshots(spark, sf001, snaps, n=5)
     assert rows_of_spark(spark.read.parquet(snaps)) == rows_of_spark(domain.build_due_snapshots(spark, sf001, 5))
+
+
+def test_flat_tables_stay_when_a_rebuild_fails(spark, sf001):
+    orders, catalog = _dir(), _dir()
+    tables.rebuild_flat_tables(spark, sf001, orders, catalog)
+    for root, want in ((orders, log.rebuild_order_analytics(spark, sf001)), (catalog, log.rebuild_catalog_analytics(spark, sf001))):
+        assert rows_of_spark(sinks.read_current(spark, root).select(*want.columns)) == rows_of_spark(want)
+    before = sinks.current_version(spark, orders)
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.write_version(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("int").alias("x")), orders)
+    assert sinks.current_version(spark, orders) == before
+
+
+def test_raised_tracker_changes_nothing_a_second_time(spark, sf001):
+    root = _dir()
+    tables.raise_tracker(spark, sf001, root)
+    once = sinks.read_current(spark, root)
+    tracker = once.select("entity_type", "entity_id", F.col("version").alias("stored_version"))
+    again = reconcile.raised_tracker(tracker, read_table(spark, sf001, "reconcile_failures").where("dispatched_at is null"),
+                                     read_table(spark, sf001, "domain_events"))
+    assert again.where("NOT (version <=> previous_version)").count() == 0 and again.count() == once.count()
