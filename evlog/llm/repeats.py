@@ -29,6 +29,8 @@ from evlog.llm.sequences import (BYTE_VALUES, covered, ranges, running_sums, sig
 from evlog.llm.store import add_columns, listed, stored, table, text_slices
 
 ANCHOR = 24
+#: Text of places that are sorted together, and most of it in a batch of rows.
+SORTED_BYTES, BATCH_BYTES = 1 << 24, 1 << 22
 #: Corpus text per group of suffix arrays (its repeated passages are a part of that), and the most
 #: distinct passages that one anchor may bring into a group.
 GROUP_BYTES, MOST = 1 << 20, 4000
@@ -119,10 +121,10 @@ def _passages(marked: DataFrame, shortest: int) -> DataFrame:
     return marked.mapInArrow(cut, "anchor long, crowded boolean, n long, doc_id long, start int, piece binary")
 
 
-def repeat_groups(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
-    """The longest maximal repeat at every place where one starts: repeat_id, doc_id, start (byte) and length.
+def longest_repeats(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
+    """The longest repeat at every place of distinct passages where one starts: doc_id, start (byte) and length.
 
-    The passages' anchors are dealt into `groups` groups, each searched in one go.
+    That is enough to tell which bytes occur again; `repeat_groups` has all repeats. The passages' anchors are dealt into `groups` groups, each searched in one go.
     """
 
     def search(rows: pa.Table) -> pa.Table:
@@ -130,21 +132,19 @@ def repeat_groups(passages: DataFrame, shortest: int, groups: int) -> DataFrame:
         anchor = rows.column("anchor").to_numpy()
         doc, start, pieces = (rows.column(c).to_pylist() for c in ("doc_id", "start", "piece"))
         cuts = [0, *(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]
-        out: tuple[list, ...] = ([], [], [], [])
+        out: tuple[list, ...] = ([], [], [])
         several = [i for a, b in zip(cuts, cuts[1:]) if b - a > 1 for i in range(a, b)]
-        longest: dict[tuple[int, int], bytes] = {}
+        longest: dict[tuple[int, int], int] = {}
         for text, found in maximal_repeats([pieces[i] for i in several], shortest) if several else ():
             for place in found:
-                longest[place] = max(longest.get(place, b""), text, key=len)
-        for (p, a), text in longest.items():
-            i, name = several[p], int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
-            for column, value in zip(out, (name, doc[i], start[i] + a, len(text))):
+                longest[place] = max(longest.get(place, 0), len(text))
+        for (p, a), length in longest.items():
+            for column, value in zip(out, (doc[several[p]], start[several[p]] + a, length)):
                 column.append(value)
-        return pa.table({"repeat_id": pa.array(out[0], pa.int64()), "doc_id": pa.array(out[1], pa.int64()),
-                         "start": pa.array(out[2], pa.int32()), "length": pa.array(out[3], pa.int32())})
+        return pa.table({"doc_id": pa.array(out[0], pa.int64()), "start": pa.array(out[1], pa.int32()), "length": pa.array(out[2], pa.int32())})
 
     return (passages.select("anchor", "doc_id", "start", "piece", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
-            .groupBy("part").applyInArrow(search, "repeat_id long, doc_id long, start int, length int"))
+            .groupBy("part").applyInArrow(search, "doc_id long, start int, length int"))
 
 
 def _lone_windows(passages: DataFrame, shortest: int) -> DataFrame:
@@ -168,15 +168,8 @@ def _lone_windows(passages: DataFrame, shortest: int) -> DataFrame:
                                                 F.min("start").alias("start")).where("n = 1").select("doc_id", "start")
 
 
-def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
-    """The documents' UTF-8 bytes without every string of `shortest` bytes that also starts elsewhere.
-
-    All copies go, the first one too, and elsewhere may be in the same document. Adds
-    n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary: the bytes left may
-    end within a character) in place of columns of these names. Null texts count as empty.
-    Rows without doc_id are returned whole and make no other row a repeat; rows that share a
-    doc_id are documents of their own, which repeat each other.
-    """
+def _marked(documents: DataFrame, shortest: int) -> DataFrame:
+    """The documents with the lists from which `_repeated_windows` tells the windows that occur again."""
     read = _byte_paths(shortest)
     lone = stored(lone_paths(documents.where("doc_id is not null"), read), "byte-paths")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -188,26 +181,48 @@ def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
         F.collect_list(F.when(~once, F.col("start"))).alias("_again"))
     marked = marked.join(paths, "doc_id", "left")
     passages = _passages(marked, shortest)
-    found = repeat_groups(passages.where("not crowded"), shortest, 1 + size // GROUP_BYTES)
+    found = longest_repeats(passages.where("not crowded"), shortest, 1 + size // GROUP_BYTES)
     marks = (_lone_windows(passages.where("crowded"), shortest).select("doc_id", F.struct("start", F.lit(0).alias("length")).alias("mark"))
              .union(found.select("doc_id", F.struct("start", "length")))
              .groupBy("doc_id").agg(F.collect_list("mark").alias("_marks")))
+    return marked.join(marks, "doc_id", "left")
+
+
+LISTS = ("_lone", "_few", "_many", "_again", "_marks")
 
+
+def _repeated_windows(batch: pa.RecordBatch, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and offsets of a batch of `_marked`, and the first and last window of each run of windows that occur again."""
+    data, _ = text_bytes(batch.column("text"))
+    offsets, paths = _byte_paths(shortest)(batch)
+    row, mark = listed(batch.column("_marks"))
+    start, length = (np.array([m[k] for m in mark], np.int64) for k in ("start", "length"))
+    single = length == 0
+    known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[paths.text]
+    begin = paths.first - offsets[paths.text]
+    compared = among(batch, "_few", paths.text, begin) & ~among(batch, "_again", paths.text, begin)
+    again = known & ~among(batch, "_lone", paths.text, begin) & ~compared
+    count = (paths.last - paths.first + 1)[again]
+    at, text = ranges(paths.first[again], count), np.repeat(paths.text[again], count)
+    at = at[~np.isin((text << 40) | (at - offsets[text]), ((row.astype(np.int64) << 40) | start)[single])]
+    more = (offsets[row] + start)[~single]
+    repeated = covered(np.r_[at, more], np.r_[at + 1, more + length[~single] - shortest + 1], len(data))
+    edges = np.flatnonzero(np.diff(np.r_[False, repeated, False]))
+    return data, offsets, edges[::2], edges[1::2] - 1
+
+
+def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
+    """The documents' UTF-8 bytes without every string of `shortest` bytes that also starts elsewhere.
+
+    All copies go, the first one too, and elsewhere may be in the same document. Adds
+    n_bytes, n_removed, n_spans (runs of removed bytes) and kept (binary: the bytes left may
+    end within a character) in place of columns of these names. Null texts count as empty.
+    Rows without doc_id are returned whole and make no other row a repeat; rows that share a
+    doc_id are documents of their own, which repeat each other.
+    """
     def cut(batch: pa.RecordBatch) -> dict:
-        data, _ = text_bytes(batch.column("text"))
-        offsets, paths = read(batch)
-        row, mark = listed(batch.column("_marks"))
-        start, length = (np.array([m[k] for m in mark], np.int64) for k in ("start", "length"))
-        single = length == 0
-        known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[paths.text]
-        begin = paths.first - offsets[paths.text]
-        compared = among(batch, "_few", paths.text, begin) & ~among(batch, "_again", paths.text, begin)
-        again = known & ~among(batch, "_lone", paths.text, begin) & ~compared
-        count = (paths.last - paths.first + 1)[again]
-        at, text = ranges(paths.first[again], count), np.repeat(paths.text[again], count)
-        at = at[~np.isin((text << 40) | (at - offsets[text]), ((row.astype(np.int64) << 40) | start)[single])]
-        more = offsets[row] + start
-        gone = covered(np.r_[at, more[~single]], np.r_[at + shortest, (more + length)[~single]], len(data))
+        data, offsets, first, last = _repeated_windows(batch, shortest)
+        gone = covered(first, last + shortest, len(data))
         removed = np.r_[0, np.cumsum(gone)][offsets]
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
@@ -217,11 +232,163 @@ def cut_repeated_bytes(documents: DataFrame, shortest: int = 200) -> DataFrame:
         return {"n_bytes": np.diff(offsets), "n_removed": np.diff(removed), "n_spans": np.diff(np.r_[0, np.cumsum(opens)][offsets]),
                 "kept": pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])}
 
-    return add_columns(marked.join(marks, "doc_id", "left"), cut, "n_bytes long, n_removed long, n_spans long, kept binary",
-                       drop=("_lone", "_few", "_many", "_again", "_marks"))
+    return add_columns(_marked(documents, shortest), cut, "n_bytes long, n_removed long, n_spans long, kept binary", drop=LISTS)
+
+
+def _regions(marked: DataFrame, shortest: int) -> DataFrame:
+    """Every run of repeated windows: region (hash of its bytes), doc_id, start and text (its bytes)."""
+    def runs(batches):
+        for batch in text_slices(batches):
+            data, offsets, first, last = _repeated_windows(batch, shortest)
+            row, raw = np.searchsorted(offsets, first, side="right") - 1, data.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [signed(stretch_hash(running_sums(BYTE_VALUES[data]), first, last + shortest)), batch.column("doc_id").take(pa.array(row)),
+                 pa.array(first - offsets[row], pa.int32()), pa.array([raw[a:b + shortest] for a, b in zip(first.tolist(), last.tolist())], pa.binary())],
+                names=["region", "doc_id", "start", "text"])
+
+    return marked.mapInArrow(runs, "region long, doc_id long, start int, text binary")
+
+
+def _heads(regions: DataFrame, shortest: int, groups: int) -> DataFrame:
+    """Places (region, start) of all windows that don't have the same byte before them everywhere."""
+    def pieces(batches):
+        for batch in text_slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            paths, raw = window_paths(BYTE_VALUES[data], offsets, shortest, ANCHOR), data.tobytes()
+            start = paths.first - offsets[paths.text]
+            begin = paths.first - (start > 0)
+            yield pa.RecordBatch.from_arrays(
+                [signed(paths.anchor), batch.column("region").take(pa.array(paths.text)), pa.array(start, pa.int32()),
+                 pa.array([raw[a:b + shortest] for a, b in zip(begin.tolist(), paths.last.tolist())], pa.binary())],
+                names=["anchor", "region", "start", "piece"])
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        start, region = rows.column("start").to_numpy(), rows.column("region").to_numpy()
+        data, offsets = text_bytes(pa.concat_arrays(rows.column("piece").chunks))
+        begin = offsets[:-1] + (start > 0)
+        count = offsets[1:] - begin - shortest + 1
+        at, row = ranges(begin, count), np.repeat(np.arange(len(start)), count)
+        place = at - begin[row] + start[row]
+        before = np.where(place == 0, -1, data[at - 1].astype(np.int16))
+        windows = np.zeros(len(at), np.uint64)
+        # A run of one word has very many pieces of one anchor: hash a part of the bytes at a time.
+        cuts = [0, *(np.flatnonzero(np.diff(offsets[1:] // GROUP_BYTES)) + 1).tolist(), len(start)]
+        for i, j in zip(cuts, cuts[1:]):
+            part = slice(*np.searchsorted(row, [i, j]))
+            inside = at[part] - offsets[i]
+            windows[part] = stretch_hash(running_sums(BYTE_VALUES[data[offsets[i]:offsets[j]]]), inside, inside + shortest)
+        order = np.argsort(windows, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(windows[order]) != 0])
+        low, high = np.minimum.reduceat(before[order], first), np.maximum.reduceat(before[order], first)
+        heads = order[np.repeat((low != high) | (low < 0), np.diff(np.r_[first, len(order)]))]
+        return pa.table({"region": region[row[heads]], "start": pa.array(place[heads], pa.int32())})
+
+    rows = regions.select("region", "text").mapInArrow(pieces, "anchor long, region long, start int, piece binary")
+    return (rows.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy("part")
+            .applyInArrow(search, "region long, start int"))
+
+
+def repeats_of_window(tails: list[bytes], before: list[int], copies: list[int], shortest: int) -> Iterator[tuple[int, int, int]]:
+    """(length, from, to) of the maximal repeats that begin with one window; `tails` follow it, in order.
+
+    before[i] is the byte before it, or -1 where a region begins. A region has other bytes on
+    both sides at each of its copies[i] places.
+    """
+    common = [shortest + common_prefix(a, b) for a, b in zip(tails, tails[1:])]
+    changes = [0]
+    for a, b in zip(before, before[1:]):
+        changes.append(changes[-1] + (a != b or a < 0))
+    for length, begin, end in prefix_intervals(common, shortest):
+        if changes[end - 1] > changes[begin]:
+            yield length, begin, end
+    for i, tail in enumerate(tails):
+        if copies[i] > 1 and before[i] < 0 and shortest + len(tail) > max(common[max(i - 1, 0):i + 1], default=0):
+            yield shortest + len(tail), i, i + 1
+
+
+def _sorted_places(regions: DataFrame, shortest: int, groups: int) -> DataFrame:
+    """`repeat_groups` with places in distinct regions; `starts` lists those of each region."""
+    def tails(batches):
+        for batch in text_slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            rows, starts = listed(batch.column("starts"))
+            at, raw = offsets[rows] + starts, data.tobytes()
+            windows = stretch_hash(running_sums(BYTE_VALUES[data]), at, at + shortest)
+            part = np.cumsum(offsets[rows + 1] - at) // BATCH_BYTES
+            for i in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                yield pa.RecordBatch.from_arrays(
+                    [signed(windows[i]), pa.array(np.where(starts[i] == 0, -1, data[at[i] - 1].astype(np.int32)), pa.int32()),
+                     batch.column("n").take(pa.array(rows[i])), batch.column("region").take(pa.array(rows[i])), pa.array(starts[i], pa.int32()),
+                     pa.array([raw[a + shortest:b] for a, b in zip(at[i].tolist(), offsets[rows[i] + 1].tolist())], pa.binary())],
+                    names=["window", "before", "n", "region", "start", "tail"])
+
+    def search(rows: pa.Table) -> pa.Table:
+        window, text = rows.column("window").to_numpy(), rows.column("tail").to_pylist()
+        keys = window.tolist()
+        order = sorted(range(len(text)), key=lambda i: (keys[i], text[i]))
+        rows, window, text = rows.drop_columns("tail").take(order), window[order], [text[i] for i in order]
+        before, copies = rows.column("before").to_pylist(), rows.column("n").to_pylist()
+        cuts = [0, *(np.flatnonzero(np.diff(window)) + 1).tolist(), len(window)]
+        found = [(a + i, int.from_bytes(blake2b(text[a + i][:length - shortest], digest_size=8, key=window[a].tobytes()).digest(), "big", signed=True),
+                  length, j - 1)  # ranks count within the window
+                 for a, b in zip(cuts, cuts[1:]) for length, i, j in repeats_of_window(text[a:b], before[a:b], copies[a:b], shortest)]
+        first, name, length, last = np.array(sorted(found), np.int64).reshape(-1, 4).T
+        repeats = pa.StructArray.from_arrays([pa.array(name), pa.array(length, pa.int32()), pa.array(last)], ["repeat_id", "length", "last"])
+        ends = np.r_[0, np.cumsum(np.bincount(first, minlength=len(window)))]
+        return pa.table({"window": window, "rank": np.arange(len(window)) - np.repeat(cuts[:-1], np.diff(cuts)), "region": rows.column("region"),
+                         "start": rows.column("start"), "repeats": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), repeats)})
+
+    rows = regions.select("region", "n", "text", "starts").mapInArrow(
+        tails, "window long, before int, n long, region long, start int, tail binary")
+    return (rows.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(groups))).groupBy("part")
+            .applyInArrow(search, "window long, rank long, region long, start int, repeats array<struct<repeat_id long, length int, last long>>"))
+
+
+def repeat_groups(documents: DataFrame, shortest: int = 200) -> DataFrame:
+    """Every maximal repeat of `shortest` bytes or more with all its occurrences, as sorted places.
+
+    A repeat is maximal if its occurrences don't all have the same byte before them, nor all
+    the same one behind. A row is a place (doc_id, start in bytes) where repeats begin. Places
+    with the same first `shortest` bytes have the same `window` and are in order of what
+    follows (`rank`), so a repeat's occurrences are neighbours: it is named once, in `repeats`
+    of its first place, with its length and the `last` rank. The rows thus grow with the text,
+    while occurrences of nested repeats grow with its square where one word repeats for long;
+    `occurrences` lists them for the repeats of interest.
+
+    Repeats lie in regions, the runs of windows that occur again. Equal regions are searched
+    once. Only places where the byte before a window differs can begin a maximal repeat; the
+    rest of the region tells how far each one goes.
+    """
+    regions = _regions(_marked(documents.select("doc_id", "text"), shortest), shortest)
+    regions = stored(regions.withColumn("place", F.monotonically_increasing_id()), "repeated-regions")
+    distinct = stored(regions.groupBy("region").agg(F.first("text").alias("text"), F.count("*").alias("n"), F.min("place").alias("place")), "distinct-regions")
+    size = F.octet_length("text").cast("long")
+    heads = _heads(distinct, shortest, 1 + 8 * (distinct.agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES)
+    heads = stored(heads.groupBy("region").agg(F.collect_list("start").alias("starts")), "repeat-starts")
+    searched = distinct.join(heads, "region")
+    total = searched.agg(F.sum(size * F.size("starts"))).first()[0] or 0
+    found = _sorted_places(searched, shortest, 1 + total // SORTED_BYTES)
+    places = regions.select("region", "doc_id", F.col("start").alias("begin"), "place").join(
+        distinct.select("region", F.col("place").alias("named")), "region")
+    return found.join(places, "region").select(
+        "window", "rank", "doc_id", (F.col("begin") + F.col("start")).alias("start"),
+        F.when(F.col("place") == F.col("named"), F.col("repeats")).otherwise(F.slice("repeats", 1, 0)).alias("repeats"))
+
+
+def occurrences(groups: DataFrame, longer: int = 0) -> DataFrame:
+    """A row per occurrence of the repeats in `groups` of at least `longer` bytes: repeat_id, doc_id, start and length."""
+    repeats = groups.select("window", F.col("rank").alias("first"), F.explode("repeats").alias("repeat")).select("window", "first", "repeat.*")
+    return (repeats.where(F.col("length") >= longer).join(groups.select("window", "rank", "doc_id", "start"), "window")
+            .where("rank between first and last").select("repeat_id", "doc_id", "start", "length"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many bytes lie in repeated passages, in how many runs, and the SHA-256 of the rest."""
     kept = cut_repeated_bytes(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 200 bytes or more in the documents with all its places, see `repeat_groups`."""
+    return repeat_groups(table(spark, data_dir, "documents"))

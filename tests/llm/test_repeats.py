@@ -1,11 +1,12 @@
 """Removal of repeated words and bytes, against plain loops over all windows."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from evlog.llm import repeats
-from evlog.llm.repeats import cut_repeated_bytes, maximal_repeats
+from evlog.llm.repeats import cut_repeated_bytes, maximal_repeats, occurrences, repeat_groups
 from evlog.llm.substrings import cut_repeats
 
 
@@ -51,8 +52,48 @@ def test_maximal_repeats_come_with_all_occurrences():
     assert found == {b"abc": [(0, 1), (1, 1), (2, 1)], b"abcd": [(0, 1), (1, 1)]}
 
 
+def all_maximal_repeats(data, shortest):
+    """Places of every maximal repeat, by its bytes: equal windows, extended byte by byte."""
+    windows, found = defaultdict(list), {}
+    for doc, b in data.items():
+        for i in range(len(b) - shortest + 1):
+            windows[b[i:i + shortest]].append((doc, i))
+    left = [(places, shortest) for places in windows.values() if len(places) > 1]
+    while left:
+        places, length = left.pop()
+        after = defaultdict(list)
+        for doc, i in places:
+            after[data[doc][i + length:i + length + 1] or (doc, i)].append((doc, i))
+        if len(after) > 1 and len({data[doc][i - 1] if i else (doc, i) for doc, i in places}) > 1:
+            doc, i = places[0]
+            found[data[doc][i:i + length]] = sorted(places)
+        left += [(p, length + 1) for p in after.values() if len(p) > 1]
+    return found
+
+
+@pytest.mark.parametrize("most", [4000, 2])
+def test_every_maximal_repeat_has_all_its_places(spark, most, monkeypatch):
+    """Copies, near copies, a repeat within a longer one and a run of one letter."""
+    monkeypatch.setattr(repeats, "MOST", most)
+    draw = random.Random(5)
+    text = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    base, line = text(400), text(60)
+    near = []
+    for _ in range(12):
+        at = draw.randrange(400)
+        near.append(base[:at] + draw.choice(["", "X", "é"]) + base[at + 1:])
+    rows = [base, base, *near, near[0], *(text(50) + line + text(50) for _ in range(6)), line + "abc", "x" + line[:50], "z" * 90, text(300), "", None]
+    got = defaultdict(list)
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    for r in occurrences(repeat_groups(documents, 40)).collect():
+        got[r.repeat_id, r.length].append((r.doc_id, r.start))
+    data = {i: (t or "").encode() for i, t in enumerate(rows)}
+    want = all_maximal_repeats(data, 40)
+    assert sorted((len(t), at) for t, at in want.items()) == sorted((length, sorted(at)) for (_, length), at in got.items())
+
+
 def test_empty_table_and_rows_without_id(spark, documents):
-    assert cut_repeats(documents.limit(0)).count() == cut_repeated_bytes(documents.limit(0)).count() == 0
+    assert cut_repeats(documents.limit(0)).count() == cut_repeated_bytes(documents.limit(0)).count() == repeat_groups(documents.limit(0)).count() == 0
     text = " ".join(map(str, range(60)))
     rows = spark.createDataFrame([(None, text), (None, text), (1, text)], "doc_id long, text string")
     assert [r.text for r in cut_repeats(rows).collect()] == [text] * 3
