@@ -69,6 +69,8 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs
     draw = np.random.default_rng(7)
     order = draw.permutation(len(y))
     held, train = order[:len(y) // 5], order[len(y) // 5:]
+    only = ~np.isin(y[held], y[train])  # the few rows of a rare language are for training
+    held, train = held[~only], np.r_[train, held[only]]
     shares = [c / max(c.sum(), 1) for _, c in features]
     embed, out, bias = draw.normal(0, 1, (BUCKETS, WIDTH)), np.zeros((WIDTH, len(languages))), np.zeros(len(languages))
     for epoch in range(epochs):
@@ -95,13 +97,15 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs
 def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on about `rows` labelled documents (text, lang, doc_id), spread over the languages.
 
-    Each language gives an equal number of rows, or all it has. Rows are picked by a hash of
+    Each language gives an equal number of rows, or all it has; with many languages there are
+    more rows, so that each can give 20. Rows are picked by a hash of
     doc_id; their whole texts are counted on the executors.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(rows // 20).collect()}
+    known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not known:
         raise ValueError("no labelled document to learn languages from")
+    rows = max(rows, 20 * len(known))
     share = F.create_map(*(F.lit(x) for k, n in known.items() for x in (k, min(1.0, rows / len(known) / n))))
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.coalesce(share[F.col("lang")], F.lit(0.0)) * (1 << 20))
 

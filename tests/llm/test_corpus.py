@@ -79,6 +79,11 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert [r.lang_pred == "und" for r in identify(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_every_language_is_learned(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    assert set(train(docs, rows=40).languages) == {r.lang for r in docs.where("lang is not null").select("lang").distinct().collect()}
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic is not null")
     rows = document_toxicity(spark, sf001).where("held_out").join(truth, "doc_id").toPandas()
