@@ -24,9 +24,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group whose 5-word sequences agree to 80 % or more."""
+    """Keeps the first document of each group whose 5-word sequences agree to 80 % or more.
+
+    Of rows that share a doc_id one stays, and one with a text if there is any. Rows without doc_id all stay.
+    """
     groups = similarity.similar_documents(docs, length=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id").select(COLUMNS)
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    one = first.groupBy("doc_id").agg(F.max(F.struct(COLUMNS[1:])).alias("row")).select("doc_id", "row.*")
+    return one.unionByName(docs.where("doc_id is null").select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

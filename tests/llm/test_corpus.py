@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_similar
 from evlog.llm import contamination
 from evlog.llm.contamination import mark_contamination
 from evlog.llm.language import document_languages, identify, train
@@ -84,6 +85,15 @@ def test_every_language_is_learned(spark, sf001):
     assert set(train(docs, rows=40).languages) == {r.lang for r in docs.where("lang is not null").select("lang").distinct().collect()}
 
 
+def test_similar_rows_without_or_with_equal_ids(spark):
+    """Rows without an id stay, and rows that share one become one."""
+    text = " ".join(map(str, range(40)))
+    rows = [(None, text), (None, text), (1, text), (1, text), (2, text), (3, None), (3, "other words"), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 9) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = drop_similar(spark, docs, "").collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in got)) == [(0, text), (0, text), (1, text), (3, "other words"), (4, "")]
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic is not null")
     rows = document_toxicity(spark, sf001).where("held_out").join(truth, "doc_id").toPandas()
