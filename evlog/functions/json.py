@@ -8,7 +8,7 @@ values fall back to the caller's default.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ZERO_UUID = "00000000-0000-0000-0000-000000000000"
@@ -26,7 +26,11 @@ def is_single(text: Column) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; null when the text is not one valid JSON value."""
+    """JSON text -> VARIANT; null when the text is not one valid JSON value.
+
+    Of a key that an object names twice the last value counts. Spark refuses such objects unless the session allows them.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(F.when(is_single(text), text))
 
 

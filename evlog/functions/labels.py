@@ -48,8 +48,8 @@ def entity_kind(entity_type: Column) -> Column:
 
 
 def blank_to_unknown(c: Column) -> Column:
-    """Empty or white-space key -> 'Unknown'; others keep their white space."""
-    return F.when(c.rlike(r"(?U)^\s*$"), F.lit("Unknown")).otherwise(c)
+    """Empty key -> 'Unknown'; others stay as they are, white space included."""
+    return F.when(F.length(c) == 0, F.lit("Unknown")).otherwise(c)
 
 
 def type_label(key: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -12,6 +13,10 @@ TABLES = ["change_log", "thin_events", "entity_records", "domain_events", "snaps
           "store_versions", "reconcile_failures", "event_failures", "commands", "feedback"]
 
 
+def sf_dir(sf: str = "0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

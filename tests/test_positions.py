@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from evlog.functions.json import is_uuid
+from evlog.functions.json import is_uuid, parse, v_int
 from evlog.functions.labels import blank_to_unknown
 from evlog.operators.scan import TOP_N_LIMIT, first_positions
 from evlog.sources.tables import SCHEMAS, read_table, stream_table
@@ -25,6 +25,12 @@ def test_stream_reads_a_table_that_is_a_folder(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == read_table(spark, sf001, "thin_events").count()
 
 
-def test_blank_keys_and_uuids_with_a_line_break(spark):
-    row = spark.sql("select '  ' as blank, '3f2504e0-4f89-11d3-9a0c-0305e82c3301\n' as id").select(blank_to_unknown(F.col("blank")), is_uuid(F.col("id"))).first()
-    assert tuple(row) == ("Unknown", False)
+def test_empty_keys_and_uuids_with_a_line_break(spark):
+    row = spark.sql("select '' as empty, '  ' as blank, '3f2504e0-4f89-11d3-9a0c-0305e82c3301\n' as id").select(
+        blank_to_unknown(F.col("empty")), blank_to_unknown(F.col("blank")), is_uuid(F.col("id"))).first()
+    assert tuple(row) == ("Unknown", "  ", False)
+
+
+def test_object_that_names_a_key_twice_is_read(spark):
+    row = spark.sql('select \'{"version": 1, "version": 2}\' as text').select(v_int(parse(F.col("text")), "$.version")).first()
+    assert row[0] == 2
