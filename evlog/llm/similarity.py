@@ -13,7 +13,8 @@ They then differ in few elements, and the pigeonhole principle finds every such
 
 Sets with a signature in common are compared in full. Equal sets are one set throughout. Since
 only components are wanted, the sets of a signature are first compared with one of them, and
-then only those that are still in different components with each other.
+then only those that are still in different components with each other. Long sets that are
+similar share many signatures, so each leaves out its most crowded ones there.
 """
 
 from __future__ import annotations
@@ -23,20 +24,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evlog.llm.graph import components
 from evlog.llm.sequences import LOWER, SPACED, U64, find_words, mix, running_sums, signed, stretch_hash, text_bytes
-from evlog.llm.store import listed, stored, table, text_slices
+from evlog.llm.store import discard, listed, stored, table, text_slices
 
 #: Each band's sizes reach up to GROWTH times its least size.
-GROWTH = 1.6
+GROWTH = 1.4
 #: Elements that a part should hold on average to be worth a signature of its own.
 SELECTIVE = 2.4
 #: So many parts without elements make a set index these, too.
 EMPTY = 3
-#: 64-bit words of the short sketch that goes along with signatures.
+#: Shared signatures that tell similar sets from chance meetings.
+TELLING = 10
+#: 64-bit words of the short sketch that goes along with signatures; it says nothing about sets of more than twice its bits.
 SHORT = 16
 
 
@@ -100,6 +103,11 @@ def least_shared(size: int, percent: int) -> int:
     return 1 if band.leave_out else band.spare - EMPTY + 1
 
 
+def least_with_any(size: int, percent: int) -> int:
+    """How many signatures a set of this size shares at least with any similar one."""
+    return min(least_shared(size, percent), least_shared(max(1, -(-size * percent // 100)), percent))
+
+
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
     """Per text the sorted distinct hashes of its `length`-word sequences; a shorter text is one sequence."""
     data, offsets = text_bytes(column)
@@ -206,8 +214,8 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
             kept = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()),
-                 pa.array([least_shared(len(sets[i]), percent) for i in rows], pa.int32()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
-                 pa.array([np.frombuffer(sketch(sets[i], 64 * SHORT), np.int64) for i in rows], pa.list_(pa.int64())), kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
+                 pa.array([least_with_any(len(sets[i]), percent) for i in rows], pa.int32()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
+                 pa.array([np.frombuffer(sketch(sets[i], 64 * SHORT), np.int64) if len(sets[i]) <= 128 * SHORT else None for i in rows], pa.list_(pa.int64())), kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
                 names=["doc_id", "size", "least", "sketch", "short", "text", "signatures"])
 
     # Texts are kept and not their sets, which take more room.
@@ -221,19 +229,25 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     found = components(links)
     grouped = signed_.join(centre.select("signature"), "signature").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"), "least")
-    split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(grouped.join(split.select("signature"), "signature").join(sets.select("doc_id", "size", "short"), "doc_id"), "apart")
+    split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low != high")
+    # A set does without its most crowded signatures as long as it still shares TELLING others with similar ones.
+    crowded = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "signature"))
+    apart = (grouped.join(split.select("signature", "n"), "signature").withColumn("crowded", crowded).where(F.col("crowded") > F.col("least") - TELLING)
+             .withColumn("least", F.least("least", F.lit(TELLING))).drop("crowded", "n"))
+    apart = stored(apart.join(sets.select("doc_id", "size", "short"), "doc_id"), "apart")
     left, right = (apart.select("signature", *(F.col(c).alias(c + side) for c in ("doc_id", "component", "least", "size", "short"))) for side in "ab")
     # The join itself leaves out pairs whose short sketches differ too much, so that few of them are made.
     differ = sum(F.bit_count(F.col("shorta")[i].bitwiseXOR(F.col("shortb")[i])) for i in range(SHORT))
     near = left.join(right, (left["signature"] == right["signature"]) & (F.col("componenta") < F.col("componentb"))
-                     & ((100 + percent) * differ <= (100 - percent) * (F.col("sizea") + F.col("sizeb")))
+                     & ((100 + percent) * F.coalesce(differ, F.lit(0)) <= (100 - percent) * (F.col("sizea") + F.col("sizeb")))
                      & (100 * F.least("sizea", "sizeb") >= percent * F.greatest("sizea", "sizeb")))
-    # All signatures that such a pair shares are here, and one or two are not enough for most sizes.
+    # The crowded signatures left out of two sets are the same ones where both have them, so similar sets still share enough.
     shared = near.groupBy(F.col("doc_ida").alias("a"), F.col("doc_idb").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("leasta", "leastb")).alias("least")).where("n >= least")
     rest = shared.select("a", "b").join(star, ["a", "b"], "left_anti")
-    more = _similar(rest, sets, length, percent)
+    more = stored(_similar(rest, sets, length, percent), "similar")
+    discard(sets)
+    discard(apart)
 
     final = components(links.union(more).union(same))
     return sizes.join(final, sizes["doc_id"] == final["node"], "left").select(

@@ -22,12 +22,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back.
 
     Several later steps read the rows, and a lost executor costs only the step that was
-    running. The files stay until the checkpoint folder is emptied.
+    running. The files stay until they are discarded or the checkpoint folder is emptied.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
+    result.stored_in = path
+    return result
+
+
+def discard(rows: DataFrame) -> None:
+    """Remove the files that `stored` wrote for these rows, once nothing reads them any more."""
+    spark = rows.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(rows.stored_in)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
