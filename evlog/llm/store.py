@@ -14,7 +14,12 @@ from pyspark.sql.types import StructType
 from evlog.session import run_dir, table_path
 
 
+#: Bytes of rows that go to a Python worker at once. Texts may be long, and several copies of a batch exist on the way.
+BATCH_BYTES = 8 << 20
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -26,6 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     df.write.option("compression", "zstd").parquet(path)
     result = spark.read.schema(df.schema).parquet(path)
     result.stored_in = path
