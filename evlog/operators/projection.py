@@ -69,34 +69,21 @@ def compile_mapping(mapping: Mapping[str, tuple[str, str]], event_schema: Struct
     return columns
 
 
-def _getter(name: str):
-    return lambda x: x[name]
-
-
 def strict_path(schema: StructType, path: str) -> Column:
-    """Value at a dotted document path; a path into an array of structs gives the array of that field.
+    """Value at a dotted document path; each array on the way gives an array of what follows.
 
     Unknown names raise ValueError (strict mode); a null parent gives null.
     """
-    parts = path.split(".")
-    current: DataType = schema
-    col: Column | None = None
-    in_array = False
-    for part in parts:
-        if isinstance(current, ArrayType) and isinstance(current.elementType, StructType):
-            if part not in current.elementType.fieldNames():
-                raise ValueError(f"unknown document path {path!r}")
-            field = current.elementType[part].dataType
-            if in_array:
-                raise ValueError(f"nested arrays in path {path!r} are not supported")
-            col = F.transform(col, _getter(part))
-            current, in_array = ArrayType(field), True
-            continue
-        if not isinstance(current, StructType) or part not in current.fieldNames():
+    def at(value: Column, kind: DataType, parts: Sequence[str]) -> Column:
+        if not parts:
+            return value
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda item: at(item, kind.elementType, parts))
+        if not isinstance(kind, StructType) or parts[0] not in kind.fieldNames():
             raise ValueError(f"unknown document path {path!r}")
-        col = F.col(f"doc.{part}") if col is None else col[part]
-        current = current[part].dataType
-    return col
+        return at(value[parts[0]], kind[parts[0]].dataType, parts[1:])
+
+    return at(F.col("doc"), schema, path.split("."))
 
 
 def order_payload(doc: Column) -> Column:
@@ -123,6 +110,66 @@ def order_payload(doc: Column) -> Column:
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
+def json_payload(fields: Mapping, event_schema: StructType, record_schema: StructType,
+                 event: str = "event", record: str = "record") -> Column:
+    """JSON text built from a declared map of fields; names are sorted at every level.
+
+    A field is a source ('event.X', 'record.a.b', 'const.text' or, within an array, 'item.a.b'), an
+    object of further fields, or {type: array, context: <source of an array>, items: <fields of each
+    item>}, to any depth; `item` is always the innermost one. Nulls, also under null parents, are
+    JSON nulls, and a null array is an empty one. A whole record or array as a source keeps all its
+    fields. Unknown sources and fields raise ValueError before any row is read.
+    """
+    scopes = {"event": (F.col(event), event_schema), "record": (F.col(record), record_schema)}
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return F.to_json(_payload_object(fields, scopes, "payload"), options)
+
+
+def _payload_object(fields: Mapping, scopes: Mapping[str, tuple[Column, DataType]], where: str) -> Column:
+    if not isinstance(fields, Mapping) or not fields:
+        raise ValueError(f"{where}: an object needs fields")
+    return F.struct(*(_payload_value(fields[name], scopes, f"{where}.{name}").alias(name) for name in sorted(fields)))
+
+
+def _payload_value(spec: str | Mapping, scopes: Mapping[str, tuple[Column, DataType]], where: str) -> Column:
+    if isinstance(spec, str):
+        if spec.startswith("const."):
+            return F.lit(spec.removeprefix("const."))
+        return _sorted_fields(*_source(spec, scopes, where))
+    if not isinstance(spec, Mapping) or spec.get("type") != "array":
+        return _payload_object(spec, scopes, where)
+    if set(spec) != {"type", "context", "items"} or not isinstance(spec["context"], str):
+        raise ValueError(f"{where}: an array has a context and items")
+    values, kind = _source(spec["context"], scopes, where)
+    if not isinstance(kind, ArrayType):
+        raise ValueError(f"{where}: {spec['context']!r} is not an array")
+    items = F.transform(values, lambda item: _payload_value(spec["items"], {**scopes, "item": (item, kind.elementType)}, f"{where}[]"))
+    return F.coalesce(items, F.array())
+
+
+def _source(source: str, scopes: Mapping[str, tuple[Column, DataType]], where: str) -> tuple[Column, DataType]:
+    """Column and type at 'scope.a.b'."""
+    scope, *path = source.split(".")
+    if scope not in scopes or (not path and scope != "item"):
+        raise ValueError(f"{where}: unknown source {source!r}")
+    value, kind = scopes[scope]
+    for part in path:
+        if not isinstance(kind, StructType) or part not in kind.fieldNames():
+            raise ValueError(f"{where}: unknown field {source!r}")
+        value, kind = value[part], kind[part].dataType
+    return value, kind
+
+
+def _sorted_fields(value: Column, kind: DataType) -> Column:
+    """A record or list of records with its fields in the order of their names."""
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.transform(value, lambda item: _sorted_fields(item, kind.elementType)), F.array())
+    if isinstance(kind, StructType):
+        fields = F.struct(*(_sorted_fields(value[name], kind[name].dataType).alias(name) for name in sorted(kind.fieldNames())))
+        return F.when(value.isNotNull(), fields)
+    return value
+
+
 def _mask_tree(paths: Sequence[str]) -> dict:
     """Dotted paths (any case) -> nested dict; an empty dict marks a kept whole subtree."""
     tree: dict = {}

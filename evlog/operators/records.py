@@ -9,6 +9,8 @@ versions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def current_documents(live: DataFrame, record: str) -> DataFrame:
             .select("entity_id", "d.entity_type", "d.version", F.col(f"d.{record}").alias("doc")))
 
 
+def current_values(records: DataFrame, record: str, values: Mapping[str, Column]) -> DataFrame:
+    """entity_id, entity_type, version and `values` of every entity's current document, as in `current_documents`.
+
+    `values` are computed from `record` where the archive is read, so the shuffles carry these few
+    values and no documents.
+    """
+    found = F.struct(*(c.alias(name) for name, c in values.items()))
+    state = F.struct(F.col(record).isNotNull().alias("filled"), found.alias("values"))
+    latest = records.groupBy(*KEY).agg(F.max_by(state, F.col("written_seq")).alias("s")).where("s.filled")
+    top = latest.groupBy("entity_id").agg(F.max_by(F.struct("entity_type", "version", "s.values"), F.col("version")).alias("d"))
+    return top.select("entity_id", "d.entity_type", "d.version", "d.values.*")
+
+
 def for_target(feed: DataFrame, target: str) -> DataFrame:
     """Messages meant for a store: no target list, an empty one, or one naming it in any case.
 

@@ -82,6 +82,29 @@ def url_contains(doc: Column, q: str) -> Column:
     return _exists(doc["attachments"], lambda a: contains_ci(a["url"], text))
 
 
+CATALOG_FIELDS = ["catalogId", "name", "description", "address.street", "address.city", "address.country"]
+
+
+def catalog_text(doc: Column, q: str) -> Column:
+    """Every token of q in some field or in one single file name, or q within a url; under 3 characters, a whole word of q."""
+    if len(q) < 3:
+        wanted = F.array(*[F.lit(w) for w in query_words(q)]).cast("array<string>")
+        hit = lambda c: F.coalesce(F.arrays_overlap(words(c), wanted), F.lit(False))
+        return any_of([*(hit(_at(doc, f)) for f in CATALOG_FIELDS), _exists(doc["attachments"], lambda a: hit(a["fileName"]))])
+    tokens = query_tokens(q)
+    fields = all_of([any_of([contains_ci(_at(doc, f), t) for f in CATALOG_FIELDS]) for t in tokens])
+    file = _exists(doc["attachments"], lambda a: all_of([contains_ci(a["fileName"], t) for t in tokens]))
+    return (F.lit(bool(tokens)) & (fields | file)) | url_contains(doc, q)
+
+
+def has_attachments(doc: Column, flag: bool | None) -> Column:
+    """Tri-state: True = some attachment has an id, False = none has, None = no filter."""
+    if flag is None:
+        return F.lit(True)
+    some = _exists(doc["attachments"], lambda a: a["id"].isNotNull())
+    return some if flag else ~some
+
+
 def terms(value: Column, values: Sequence[str]) -> Column:
     """Exact, case-sensitive membership; an empty list is no filter."""
     return F.coalesce(value.isin(*values), F.lit(False)) if values else F.lit(True)

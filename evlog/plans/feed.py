@@ -128,6 +128,25 @@ def order_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.select("entity_id", "version", P.order_payload(F.col("order_record")).alias("payload"))
 
 
+# Default payload of the order messages that partners receive.
+DEFAULT_PAYLOAD = {
+    "channel": "const.web",
+    "id": "record.orderId",
+    "kind": "event.event_type",
+    "lines": {"type": "array", "context": "record.lineItems", "items": {
+        "order": "record.orderId", "price": {"amount": "item.unitPrice.amount"}, "sku": "item.sku", "version": "event.version"}},
+    "shipTo": {"city": "record.shippingAddress.city"},
+}
+
+
+def map_json_payloads(spark: SparkSession, data_dir: str, fields: Mapping | None = None) -> DataFrame:
+    """One JSON payload per message with a live order record, built from a declared field map (see `json_payload`)."""
+    payload = P.json_payload(fields or DEFAULT_PAYLOAD, schema_of("thin_events"), schema_of("entity_records")["order_record"].dataType,
+                             event="m", record="order_record")
+    matched = _order_matches(spark, data_dir).select(F.struct(*FEED_COLUMNS).alias("m"), "order_record")
+    return matched.select("m.arrival_seq", "m.entity_id", "m.version", payload.alias("payload"))
+
+
 def project_order_documents(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Messages with their order records as strict read documents plus event time and version."""
     paths = list(paths or DEFAULT_DOCUMENT_PATHS)

@@ -10,6 +10,7 @@ into the session's checkpoint folder so a long loop keeps a short lineage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,3 +146,56 @@ def self_heal_until_converged(spark: SparkSession, data_dir: str, max_rounds: in
             # Nothing left that a resend can repair (records or events are missing).
             break
     return spark.createDataFrame(rows or [(0, 0, stale)], "round int, resent_events long, pairs_left long")
+
+
+PAIR = ["entity_type", "entity_id", "target"]
+
+
+def _with_staleness(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Adds `stale` to (entity, target) pairs: the log store needs every version up to the expected one, others that one or a later."""
+    of_log = F.col("target") == "LogStore"
+    reached = (held.join(pairs, PAIR).where(~of_log | F.col("version").between(1, F.col("expected_version")))
+               .groupBy(*PAIR).agg(F.count("*").alias("_n"), F.max("version").alias("_top")))
+    done = F.when(of_log, F.coalesce("_n", F.lit(0)) >= F.col("expected_version")).otherwise(F.col("_top") >= F.col("expected_version"))
+    return pairs.join(reached, PAIR, "left").select(*PAIR, "expected_version", (~F.coalesce(done, F.lit(False))).alias("stale"))
+
+
+def stale_pairs_per_round(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Per repair round each (entity, target) pair that was stale at its start, the versions that reached it and whether they healed it.
+
+    A round sends the log store all of the entity's stored events and every other store the newest
+    one. A version arrives if its record is live; the version tracker needs no record. Only pairs
+    that are still stale enter the next round. The rounds end when none is left, after one that
+    heals none, or after `max_rounds`.
+    """
+    state = read_table(spark, data_dir, "entity_state").select("entity_type", "entity_id", "expected_version")
+    kinds = state.select("entity_type", "entity_id", entity_kind(F.col("entity_type")).alias("kind"))
+    logged = log_versions(read_table(spark, data_dir, "change_log")).join(kinds, ["entity_id", "kind"]).select(
+        "entity_type", "entity_id", F.lit("LogStore").alias("target"), F.col("entity_version").alias("version"))
+    stored = read_table(spark, data_dir, "store_versions").where("stored_version is not null").select(*PAIR, F.col("stored_version").alias("version"))
+    held = logged.unionByName(stored.where(F.col("target") != "LogStore"))
+    pairs = state.select("*", per_target(ALL_TARGETS))
+    stale = cut_lineage(_with_staleness(pairs, held).where("stale").drop("stale"))
+    held = held.join(stale, PAIR, "left_semi")
+
+    events = read_table(spark, data_dir, "domain_events").select(*R.KEY).distinct()
+    newest = events.groupBy("entity_type", "entity_id").agg(F.max("version").alias("newest"))
+    live = R.live_keys(read_table(spark, data_dir, "entity_records")).select(*R.KEY, F.lit(True).alias("live"))
+    sendable = cut_lineage(events.join(stale, ["entity_type", "entity_id"], "left_semi").join(live, R.KEY, "left").join(newest, ["entity_type", "entity_id"]))
+
+    rounds, left = [], stale.count()
+    while left and len(rounds) < max_rounds:
+        arrives = ((F.col("target") == "LogStore") | (F.col("version") == F.col("newest"))) & (F.col("live").isNotNull() | (F.col("target") == "VersionTracker"))
+        arrived = cut_lineage(stale.join(sendable, ["entity_type", "entity_id"]).where(arrives).select(*PAIR, "version"))
+        held = cut_lineage(held.unionByName(arrived).distinct())
+        sent = arrived.groupBy(*PAIR).agg(F.array_sort(F.collect_set("version")).alias("resent_versions"))
+        after = cut_lineage(_with_staleness(stale, held).join(sent, PAIR, "left"))
+        rounds.append(after.select(F.lit(len(rounds) + 1).alias("round"), "entity_type", "entity_id", "target", (~F.col("stale")).alias("healed"),
+                                   F.coalesce("resent_versions", F.array().cast("array<int>")).alias("resent_versions")))
+        stale = after.where("stale").select(*PAIR, "expected_version")
+        before, left = left, stale.count()
+        if left == before:
+            break
+    if not rounds:
+        return spark.createDataFrame([], "round int, entity_type string, entity_id string, target string, healed boolean, resent_versions array<int>")
+    return reduce(DataFrame.unionByName, rounds)

@@ -16,10 +16,13 @@ from evlog.plans.failures import failure_table
 from evlog.plans.feed import FEED_COLUMNS, lookup_misses
 from evlog.plans.reconcile import track_expected
 from evlog.sources import read_table, stream_table
+from evlog.streaming.pieces import PieceTable
 from evlog.streaming.runner import (DEFAULT_TRIGGER, batch_writer, drain, job_folders, latest_changes,
                                     read_batches, with_trigger)
 
 DEFAULT_NOW = "2026-07-01T00:00:00Z"
+#: Micro-batches after which the pieces of a keyed table are folded.
+FOLD_EVERY = 50
 
 
 # ---- change log -> log table and flat analytic tables (append) -------------------------------
@@ -166,23 +169,38 @@ def stream_latest_failure_per_entity(spark: SparkSession, data_dir: str, out: st
     return latest_changes(read_batches(spark, table), ["entity_type", "entity_id"])
 
 
+def expected_versions_table(root: str) -> PieceTable:
+    return PieceTable(root, ("entity_id", "entity_type"), ("batch_id",))
+
+
+def merge_expected(table: PieceTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a micro-batch of the feed into the expected-version table.
+
+    Only rows of the entities it touches are read and written. They are taken as they were before
+    this micro-batch, so a repeated one writes the same rows again.
+    """
+    touched = batch.select("entity_id", "entity_type").distinct()
+    known = table.current(batch.sparkSession, before=batch_id).drop("batch_id", "pieces").join(touched, ["entity_id", "entity_type"], "left_semi")
+    table.add(track_expected(known, batch), batch_id)
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        table.compact(batch.sparkSession)
+
+
 def start_expected_versions(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
-                            trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Highest feed version per key and the time of that version, kept as streaming state."""
-    feed = stream_table(spark, data_dir, "thin_events").where(
-        ~F.col("entity_id").isin("", "00000000-0000-0000-0000-000000000000"))
-    agg = feed.groupBy("entity_id", "entity_type").agg(
-        F.max_by(F.struct("version", "occurred_at"), F.struct("version", "occurred_at")).alias("_m"))
-    return _start_changes(agg.select("entity_id", "entity_type", F.col("_m.version").alias("version"),
-                                     F.col("_m.occurred_at").alias("occurred_at")), table, checkpoint, trigger)
+                            trigger: str | None = DEFAULT_TRIGGER, max_files: int | None = None) -> StreamingQuery:
+    """Merge the feed into the expected-version table micro-batch by micro-batch; it starts from the given table."""
+    expected = expected_versions_table(table)
+    expected.start(read_table(spark, data_dir, "entity_state"))
+    writer = (stream_table(spark, data_dir, "thin_events", max_files).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: merge_expected(expected, batch, batch_id)))
+    return with_trigger(writer, trigger).start()
 
 
 def stream_track_expected_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The expected-version table: the starting table merged with the feed's per-key maxima."""
+    """The expected-version table after the feed has been merged into it."""
     table, checkpoint = job_folders(spark, "track_expected_versions", out)
     drain(start_expected_versions(spark, data_dir, table, checkpoint, trigger=None))
-    maxima = latest_changes(read_batches(spark, table), ["entity_id", "entity_type"])
-    return track_expected(read_table(spark, data_dir, "entity_state"), maxima)
+    return expected_versions_table(table).current(spark).drop("batch_id", "pieces")
 
 
 # ---- change feed -> stores ----------------------------------------------------------------------
@@ -227,15 +245,21 @@ def project_feed_to_log(spark: SparkSession, data_dir: str, out: str | None = No
     return read_batches(spark, table).drop("batch_id")
 
 
+def documents_table(root: str) -> PieceTable:
+    """The document store: per entity the document of its highest version, whatever the arrival order."""
+    return PieceTable(root, ("entity_type", "entity_id"), ("version", "batch_id"))
+
+
 def start_document_upserts(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                            target: str = "DocStore", trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """One current document per entity, highest version winning whatever the arrival order."""
-    feed = R.for_target(stream_table(spark, data_dir, "thin_events"), target)
-    write = batch_writer(table)
+    """One current document per entity; the store's pieces are folded from time to time."""
+    feed, documents = R.for_target(stream_table(spark, data_dir, "thin_events"), target), documents_table(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = batch.join(live_payloads(batch.sparkSession, data_dir, batch), R.KEY, "inner")
-        write(newest_documents(found.select(*R.KEY, F.col("occurred_at").alias("last_modified"), F.col("payload").alias("document"))), batch_id)
+        documents.add(newest_documents(found.select(*R.KEY, F.col("occurred_at").alias("last_modified"), F.col("payload").alias("document"))), batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            documents.compact(batch.sparkSession)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return with_trigger(writer, trigger).start()
@@ -251,7 +275,7 @@ def newest_documents(documents: DataFrame) -> DataFrame:
 def upsert_order_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     table, checkpoint = job_folders(spark, "upsert_order_documents", out)
     drain(start_document_upserts(spark, data_dir, table, checkpoint, trigger=None))
-    return newest_documents(read_batches(spark, table))
+    return documents_table(table).current(spark).drop("batch_id", "pieces")
 
 
 # ---- commands matched to notifications (stream-stream join) -----------------------------------
