@@ -99,12 +99,12 @@ def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
 
     Each language gives an equal number of rows, or all it has; with many languages there are
     more rows, so that each can give 20. Rows are picked by a hash of
-    doc_id; their whole texts are counted on the executors.
+    doc_id; their whole texts are counted on the executors. Without labelled rows the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null")
     known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not known:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 0.0)
     rows = max(rows, 20 * len(known))
     share = F.create_map(*(F.lit(x) for k, n in known.items() for x in (k, min(1.0, rows / len(known) / n))))
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.coalesce(share[F.col("lang")], F.lit(0.0)) * (1 << 20))
@@ -128,11 +128,14 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts that are null or hold no letter are `und` with score 0 and are not accepted, nor are
     texts about which the model is less sure than about any that it got right when it was
-    calibrated. Columns of the same names are replaced.
+    calibrated. A model that knows no language calls every text `und` and accepts those with letters.
+    Columns of the same names are replaced.
     """
     weights, bias, names = model.weights, model.bias, np.array(model.languages, object)
 
     def score(batch: pa.RecordBatch) -> dict:
+        if not len(names):
+            return {"lang_pred": ["und"] * len(batch), "score": [0.0] * len(batch), "accepted": batch.column("_letters")}
         sure = []
         for counts in _in_blocks(batch.column("text")):
             mean = counts.astype(np.float32) @ weights / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -11,6 +11,7 @@ the plan, which gives every piece its sequence and place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 from typing import NamedTuple
@@ -31,10 +32,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content: a base64 token and its id per line."""
+def encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content (a base64 token and its id per line) and of texts that are one token as they stand."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=dict(added))
 
 
 class Room:
@@ -108,17 +109,17 @@ def plan(lengths: dict[int, int], capacity: int) -> list[Placement]:
     return placed
 
 
-def tokenised(documents: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
+def tokenised(documents: DataFrame, ranks: bytes, added: tuple[tuple[str, int], ...], capacity: int) -> DataFrame:
     """Pieces of at most `capacity` tokens: doc_id, piece, start, length, ids_crc32.
 
     Each text ends with END_OF_TEXT. Only a longer one is cut, into full pieces but for the first.
     """
     def cut(batches):
-        tokens = encoding(ranks)
+        tokens = encoding(ranks, added)
         for batch in text_slices(batches):
             row, columns = [], ([], [], [], [])
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(tokens.encode_to_numpy(text, disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(tokens.encode_to_numpy(text, allowed_special="all"), END_OF_TEXT).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])) if len(ids) > capacity else [(0, (0, len(ids)))]:
                     row.append(i)
@@ -134,13 +135,16 @@ def tokenised(documents: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
 def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024) -> DataFrame:
     """Places every document's tokens in sequences of at most `capacity`: sequence_id and offset per piece.
 
-    `tokenizer_dir` holds byte_bpe_50k.tiktoken and defaults to the environment variable
+    `tokenizer_dir` holds byte_bpe_50k.tiktoken and .json and defaults to the environment variable
     TOKENIZER_DIR. A null or empty text is its end token. Rows without doc_id and repeated
     rows are packed like any other.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as file:
         ranks = file.read()
-    pieces = stored(tokenised(documents, ranks, capacity), "pieces")
+    with open(f"{path}.json", encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+    pieces = stored(tokenised(documents, ranks, added, capacity), "pieces")
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     spark = documents.sparkSession
     places = spark.createDataFrame(plan(lengths, capacity) or [Placement(0, 0, 0, 0, 1, 0)],

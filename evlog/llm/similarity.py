@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from evlog.llm.graph import components
 from evlog.llm.sequences import LOWER, SPACED, U64, find_words, mix, running_sums, signed, stretch_hash, text_bytes
-from evlog.llm.store import discard, listed, stored, table, text_slices
+from evlog.llm.store import discard, forget_shuffles, listed, stored, table, text_slices
 
 #: Each band's sizes reach up to GROWTH times its least size.
 GROWTH = 1.4
@@ -221,6 +221,7 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     # Texts are kept and not their sets, which take more room.
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         gather, "doc_id long, size long, least int, sketch binary, short array<long>, text string, signatures array<long>"), "shingle-sets")
+    forget_shuffles(documents.sparkSession)  # of all signatures, the largest of this job
     signed_ = sets.select("doc_id", "least", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()

@@ -43,6 +43,12 @@ def discard(rows: DataFrame) -> None:
     spark = rows.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(rows.stored_in)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    forget_shuffles(spark)
+
+
+def forget_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete what finished steps have shuffled, which it does once their plans are collected as garbage."""
+    spark._jvm.System.gc()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:

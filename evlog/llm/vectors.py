@@ -99,6 +99,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows of one vec_id count as one vector each. The search finds over nine in ten of the
     pairs just at the limit and nearly all closer ones.
     """
+    vectors = vectors.select("vec_id", "label", "embedding")
     sound = F.coalesce(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
                        & F.exists("embedding", lambda v: v != 0), F.lit(False))
     usable = vectors.where(sound & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).select("vec_id", "label", "embedding")

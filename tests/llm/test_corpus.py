@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ def test_packed_pieces_hold_every_token_once(documents, texts):
         assert [o for o, _ in found] == [sum(n for _, n in found[:i]) for i in range(len(found))] and sum(n for _, n in found) <= 64
 
 
+def test_piece_ids_are_those_of_the_tokenizer(spark):
+    """Cut into pieces, with text that is a single token as it stands."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "many words " * 30, "", None]
+    rows = pack(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int"), capacity=16).collect()
+    for doc, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        pieces = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == doc)
+        assert [p[0] for p in pieces] == list(range(len(pieces))) and sum(p[2] for p in pieces) == len(ids)
+        assert all(crc == crc32(ids[start:start + length].tobytes()) for _, start, length, crc in pieces)
+    assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, sf001):
     rows = sharded_documents(spark, sf001).toPandas()
     sizes = rows.groupby("shard").size()
@@ -80,6 +94,13 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert [r.lang_pred == "und" for r in identify(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_languages_without_labelled_or_any_rows(spark):
+    docs = spark.createDataFrame([(1, "words", None, "x"), (2, None, None, "x"), (3, "12", None, "x")], "doc_id long, text string, lang string, score string")
+    for rows in (docs, docs.where("false")):
+        got = {r.doc_id: (r.lang_pred, r.score, r.accepted) for r in identify(rows, train(rows)).collect()}
+        assert got == {r.doc_id: ("und", 0.0, r.text == "words") for r in rows.collect()}
+
+
 def test_every_language_is_learned(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert set(train(docs, rows=40).languages) == {r.lang for r in docs.where("lang is not null").select("lang").distinct().collect()}

@@ -65,7 +65,8 @@ def test_linked_vectors(spark):
     ids = [i for i, _, _ in vectors]
     low = groups(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(np.triu(near, 1)))])
     want = {i: (int(near[k].sum()) - 1, low[i]) for k, i in enumerate(ids)} | {i: (0, i) for i, _, _ in odd}
-    got = linked_vectors(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>, label int")).collect()
+    rows = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>, label int").selectExpr("*", "'x' as n_links", "0 as component_id")
+    got = linked_vectors(rows).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
