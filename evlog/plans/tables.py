@@ -75,6 +75,13 @@ def append_due_snapshots(spark: SparkSession, data_dir: str, snapshot_table: str
     sinks.append(domain.build_due_snapshots(spark, data_dir, n), snapshot_table)
 
 
+def quarantine_snapshots(spark: SparkSession, data_dir: str, quarantine_table: str) -> None:
+    """Append wrong and unreadable snapshots, text included, so that no entity is restored from them."""
+    wrong = domain.verify_snapshots(spark, data_dir).where("differing_fields is null or size(differing_fields) > 0")
+    saved = read_table(spark, data_dir, "snapshots")
+    sinks.append(saved.join(wrong.select("snapshot_id", "differing_fields"), "snapshot_id"), quarantine_table)
+
+
 def append_lookup_misses(spark: SparkSession, data_dir: str, failure_table: str, target: str = "DocStore") -> None:
     """Append dead-letter rows for the target's messages whose record cannot be found."""
     sinks.append(feed.record_lookup_misses(spark, data_dir, target), failure_table)
