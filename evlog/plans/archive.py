@@ -1,4 +1,4 @@
-"""Reports over the versioned record archive: sales per article, field changes, moves between statuses.
+"""The versioned record archive: sales per article, field changes, moves between statuses, and records refilled from the change log.
 
 The values that a report needs are computed where the archive is read; no whole record is shuffled.
 """
@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlog.functions.labels import status_name
+from evlog.functions import json as J
+from evlog.functions.labels import CATALOG_TYPES, ORDER_TYPES, entity_kind, status_name
+from evlog.operators import domain as D
 from evlog.operators.records import KEY, current_values
 from evlog.operators.scan import last_before
 from evlog.sources import read_table
@@ -66,3 +68,50 @@ def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     name = lambda code: F.coalesce(status_name(F.col(code)), F.col(code).cast("string"))
     return stays.groupBy("was", "next").agg(F.count("*").alias("stays"), F.avg("seconds").alias("avg_seconds")).select(
         name("was").alias("from_status"), F.coalesce(name("next"), F.lit("Open")).alias("to_status"), "stays", "avg_seconds")
+
+
+def _long_type(entity_type: str = "entity_type") -> Column:
+    """Either spelling of the two kinds as the long one; null for others."""
+    kind = entity_kind(F.col(entity_type))
+    return F.when(kind == "order", ORDER_TYPES[0]).when(kind == "catalog", CATALOG_TYPES[0])
+
+
+def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the change log has and the archive has never held, deletions included."""
+    logged = read_table(spark, data_dir, "change_log").select(_long_type().alias("entity_type"), "entity_id", F.col("entity_version").alias("version"))
+    archived = read_table(spark, data_dir, "entity_records").select(F.coalesce(_long_type(), "entity_type").alias("entity_type"), "entity_id", "version")
+    return logged.where("entity_type is not null").distinct().join(archived, KEY, "left_anti")
+
+
+def refill_archive_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every missing archive key the newest readable full record that the change log has of it."""
+    log = read_table(spark, data_dir, "change_log").select(
+        _long_type().alias("entity_type"), "entity_id", F.col("entity_version").alias("version"), "ingest_seq", "payload")
+    # Only payloads of missing keys are parsed.
+    readable = log.join(missing_records(spark, data_dir), KEY).where(J.is_object(J.parse(F.col("payload"))))
+    return readable.groupBy(*KEY).agg(F.max("ingest_seq").alias("ingest_seq"), F.max_by("payload", "ingest_seq").alias("payload"))
+
+
+def archive_rows(refilled: DataFrame, after: int) -> DataFrame:
+    """Refilled records in the archive's typed form, written after write number `after`; wrong-typed values are null."""
+    v = F.col("_v")
+    text = lambda path: J.v_str(v, path, None)
+    address = lambda path: F.when(J.is_object(F.try_variant_get(v, path, "variant")), F.struct(*(text(f"{path}.{f}").alias(f) for f in ("id", "street", "city", "country"))))
+    present = lambda path, values: F.when(J.vtype(v, path).startswith("ARRAY"), values)
+    common = [J.v_int(v, "$.version", None).alias("version"), text("$.occuredAt").try_cast("timestamp").alias("occuredAt")]
+    item = lambda x: F.struct(J.v_str(x, "$.itemId", None).alias("itemId"), J.v_str(x, "$.sku", None).alias("sku"),
+                              J.v_num(x, "$.quantity", None).try_cast("int").alias("quantity"),
+                              F.struct(J.v_num(x, "$.unitPrice.amount", None).try_cast("decimal(18,4)").alias("amount"),
+                                       J.v_str(x, "$.unitPrice.currency", None).alias("currency")).alias("unitPrice"))
+    order = F.struct(
+        text("$.orderId").alias("orderId"), F.struct(*(text(f"$.customer.{f}").alias(f) for f in ("customerId", "email", "segment"))).alias("customer"),
+        address("$.shippingAddress").alias("shippingAddress"), present("$.lineItems", F.transform(J.v_array(v, "$.lineItems"), item)).alias("lineItems"),
+        present("$.tags", F.transform(J.v_array(v, "$.tags"), lambda t: F.struct(D.tag_text(t).alias("value")))).alias("tags"),
+        D.status_value(v, "$.status").alias("status"), *common)
+    catalog = F.struct(
+        text("$.catalogId").alias("catalogId"), text("$.name").alias("name"), text("$.description").alias("description"), address("$.address").alias("address"),
+        present("$.attachments", F.transform(J.v_array(v, "$.attachments"), D.attachment_struct)).alias("attachments"), *common)
+    is_order = F.col("entity_type") == ORDER_TYPES[0]
+    return refilled.withColumn("_v", J.parse(F.col("payload"))).select(
+        "entity_id", "entity_type", "version", F.when(is_order, order).alias("order_record"), F.when(~is_order, catalog).alias("catalog_record"),
+        (F.col("ingest_seq") + F.lit(after)).alias("written_seq"))

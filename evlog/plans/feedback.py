@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evlog.functions.labels import is_blank
+from evlog.functions.time import utc_date
 from evlog.plans.reconcile import check_commands
 from evlog.sources import read_table
 
@@ -93,3 +95,32 @@ def command_ops_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rate = F.when(F.col("_span") > 0, F.col("started") / F.col("_span")).otherwise(F.lit(0.0))
     return out.select("command_type", "started", "succeeded", "failed", F.col("avg_latency_ms").cast("double"),
                       rate.cast("double").alias("rate_per_second"))
+
+
+def command_to_view_latency(spark: SparkSession, data_dir: str, within_seconds: float = 30) -> DataFrame:
+    """Per day and command type how long commands took to become visible: counts and the 50th, 95th and 99th percentile.
+
+    A percentile is the latency of the command at that rank. Latencies are counted by the second first,
+    so only those of one second are ever put in order together.
+    """
+    seen = (read_table(spark, data_dir, "feedback").where(F.col("event_type").isin(*VISIBLE) & ~is_blank(F.col("correlation_id")))
+            .select("correlation_id", "at").distinct())
+    commands = read_table(spark, data_dir, "commands").select("command_id", "correlation_id", "command_type", "issued_at")
+    first = (commands.join(seen, "correlation_id").where(F.col("at") >= F.col("issued_at"))
+             .groupBy("command_id").agg(F.min("at").alias("at")))
+    group = ["day", "command_type"]
+    latency = F.unix_micros("at") - F.unix_micros("issued_at")
+    timed = commands.join(first, "command_id", "left").select(utc_date(F.col("issued_at")).alias("day"), "command_type", latency.alias("us"))
+    counts = timed.groupBy(*group).agg(F.count("*").alias("commands"), F.count("us").alias("visible"),
+                                       F.count(F.when(F.col("us") <= int(within_seconds * 1_000_000), 1)).alias("within_30s"))
+
+    visible = timed.where("us is not null").withColumn("second", F.floor(F.col("us") / 1_000_000))
+    upto = Window.partitionBy(*group).orderBy("second")
+    seconds = visible.groupBy(*group, "second").agg(F.count("*").alias("n")).withColumn("last", F.sum("n").over(upto))
+    ranks = counts.where("visible > 0").select(*group, F.explode(F.array(F.lit(50), F.lit(95), F.lit(99))).alias("percent"), "visible").withColumn(
+        "rank", F.expr("(percent * visible + 99) div 100"))
+    wanted = ranks.join(seconds, group).where("rank > last - n and rank <= last").select(*group, "second", "percent", (F.expr("rank - last + n")).alias("place"))
+    placed = visible.withColumn("place", F.row_number().over(Window.partitionBy(*group, "second").orderBy("us")))
+    found = placed.join(wanted, [*group, "second", "place"]).groupBy(*group).agg(
+        *(F.max(F.when(F.col("percent") == p, F.col("us") / 1000)).alias(f"p{p}_ms") for p in (50, 95, 99)))
+    return counts.join(found, group, "left")

@@ -237,3 +237,19 @@ def track_max_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest version seen per entity in the change feed (batch form of the stream)."""
     return (_t(spark, data_dir, "thin_events").groupBy("entity_type", "entity_id")
             .agg(F.max("version").alias("version")))
+
+
+def resend_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events of which no message ever reached the change feed, as the messages to send again.
+
+    `trailing` marks those that no later message of the entity reveals as missing.
+    """
+    key = ["entity_type", "entity_id", "version"]
+    first = _t(spark, data_dir, "domain_events").groupBy(*key).agg(
+        F.min_by(F.struct("event_id", "event_type", "occurred_at"), F.struct("occurred_at", "event_id")).alias("e"))
+    feed = _t(spark, data_dir, "thin_events").select(*key)
+    newest = feed.groupBy("entity_type", "entity_id").agg(F.max("version").alias("newest"))
+    sent_at = F.timestamp_millis(F.floor(F.unix_micros("e.occurred_at") / 1000).cast("long"))
+    return first.join(feed.distinct(), key, "left_anti").join(newest, ["entity_type", "entity_id"], "left").select(
+        "e.event_id", "entity_type", "entity_id", "version", "e.event_type", sent_at.alias("occurred_at"),
+        (F.coalesce("newest", F.lit(0)) <= F.col("version")).alias("trailing"))

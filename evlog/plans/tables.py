@@ -19,7 +19,8 @@ from evlog.functions.time import ts_lit
 from evlog.operators import domain as D
 from evlog.operators.log import LOG_COLUMNS, dedupe_log, latest_by, with_occurred_date
 from evlog.operators.scan import first_positions
-from evlog.plans import domain, feed, log, reconcile
+from evlog.operators.records import KEY
+from evlog.plans import archive, domain, feed, log, reconcile
 from evlog.sources import read_table
 
 DEFAULT_NOW = "2026-07-01T00:00:00Z"
@@ -75,6 +76,22 @@ def append_due_snapshots(spark: SparkSession, data_dir: str, snapshot_table: str
     sinks.append(domain.build_due_snapshots(spark, data_dir, n), snapshot_table)
 
 
+def append_lost_messages(spark: SparkSession, data_dir: str, feed_table: str) -> None:
+    """Append a message for every stored event that the change feed lacks, numbered after the feed's last one."""
+    last = read_table(spark, data_dir, "thin_events").agg(F.coalesce(F.max("arrival_seq"), F.lit(0))).first()[0]
+    lost = first_positions(reconcile.resend_lost_events(spark, data_dir), ["occurred_at", "event_id", "entity_type"], None)
+    sinks.append(lost.select("event_id", "entity_id", "entity_type", "event_type", "occurred_at", F.lit(None).cast("array<string>").alias("targets"),
+                             "version", (F.col("position") + F.lit(last)).cast("long").alias("arrival_seq")), feed_table)
+
+
+def refill_archive(spark: SparkSession, data_dir: str, archive_table: str, reject_table: str) -> None:
+    """Append records that the archive lacks and the change log has; keys without a readable record go to the reject table."""
+    last = read_table(spark, data_dir, "entity_records").agg(F.coalesce(F.max("written_seq"), F.lit(0))).first()[0]
+    found = archive.refill_archive_from_log(spark, data_dir)
+    sinks.append(archive.missing_records(spark, data_dir).join(found, KEY, "left_anti"), reject_table)
+    sinks.append(archive.archive_rows(found, last), archive_table)
+
+
 def quarantine_snapshots(spark: SparkSession, data_dir: str, quarantine_table: str) -> None:
     """Append wrong and unreadable snapshots, text included, so that no entity is restored from them."""
     wrong = domain.verify_snapshots(spark, data_dir).where("differing_fields is null or size(differing_fields) > 0")

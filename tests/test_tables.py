@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from evlog import sinks
-from evlog.plans import domain, log, reconcile, tables
+from evlog.plans import archive, domain, log, reconcile, tables
 from evlog.sources import read_table
 
 
@@ -81,3 +82,36 @@ def test_raised_tracker_changes_nothing_a_second_time(spark, sf001):
     again = reconcile.raised_tracker(tracker, read_table(spark, sf001, "reconcile_failures").where("dispatched_at is null"),
                                      read_table(spark, sf001, "domain_events"))
     assert again.where("NOT (version <=> previous_version)").count() == 0 and again.count() == once.count()
+
+
+def test_resent_messages_leave_nothing_lost(spark, sf001):
+    source = _dir()
+    for name in ("thin_events", "domain_events"):
+        read_table(spark, sf001, name).write.parquet(f"{source}/{name}.parquet")
+    lost = reconcile.resend_lost_events(spark, source).count()
+    before = read_table(spark, source, "thin_events").agg(F.count("*"), F.max("arrival_seq")).first()
+    tables.append_lost_messages(spark, source, f"{source}/thin_events.parquet")
+    after = read_table(spark, source, "thin_events").agg(F.count("*"), F.max("arrival_seq")).first()
+    assert lost > 0 and [b - a for a, b in zip(before, after)] == [lost, lost]
+    assert reconcile.resend_lost_events(spark, source).count() == 0
+
+
+def test_refilled_archive_has_the_logged_records(spark, sf001):
+    source, rejects = _dir(), _dir() + "/rejects"
+    for name in ("entity_records", "change_log"):
+        read_table(spark, sf001, name).write.parquet(f"{source}/{name}.parquet")
+    before = read_table(spark, source, "entity_records").count()
+    found = {(r.entity_type, r.entity_id, r.version): json.loads(r.payload) for r in archive.refill_archive_from_log(spark, source).collect()}
+    missing = archive.missing_records(spark, source).count()
+    tables.refill_archive(spark, source, f"{source}/entity_records.parquet", rejects)
+    rows = read_table(spark, source, "entity_records")
+    assert found and rows.count() == before + len(found) and spark.read.parquet(rejects).count() == missing - len(found)
+    assert archive.refill_archive_from_log(spark, source).count() == 0
+    for r in rows.collect():
+        payload = found.get((r.entity_type, r.entity_id, r.version))
+        if payload is not None and r.order_record is not None:
+            assert (r.order_record.orderId, r.order_record.customer.email) == (payload["orderId"], payload["customer"]["email"])
+            assert [i.sku for i in r.order_record.lineItems or []] == [i["sku"] for i in payload.get("lineItems") or []]
+        elif payload is not None:
+            assert (r.catalog_record.name, len(r.catalog_record.attachments or [])) == (payload["name"], len(payload.get("attachments") or []))
+            assert r.catalog_record.occuredAt is not None
