@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from evlog.functions.time import bucket_start
 from evlog.operators import records as R
 from evlog.operators.flatten import CATALOG_COLUMNS, ORDER_COLUMNS, flatten_catalog, flatten_orders
-from evlog.operators.log import IDENTITY, LOG_COLUMNS, earliest_by, with_occurred_date
+from evlog.operators.log import IDENTITY, LOG_COLUMNS, earliest_by, latest_by, with_occurred_date
 from evlog.plans.failures import failure_table
 from evlog.plans.feed import FEED_COLUMNS, lookup_misses
 from evlog.plans.reconcile import track_expected
@@ -66,45 +64,33 @@ def stream_catalog_analytics(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(table).select(*CATALOG_COLUMNS)
 
 
-# ---- minute rollup over de-duplicated identities (keyed state) -------------------------------
+# ---- minute rollup over de-duplicated identities ------------------------------------------------
 
-DELTA_SCHEMA = "entity_type string, event_type string, minute timestamp, delta int"
-IDENTITY_STATE = "ingest_seq long, event_type string, minute timestamp"
-
-
-def _identity_delta(key, frames, state):
-    """Keyed state per event identity: its newest copy.  When a newer copy arrives, the count moves
-    from the old copy's (event type, minute) to the new one's; a first copy adds one."""
-    parts = list(frames)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    at = int(rows["ingest_seq"].to_numpy().argmax())
-    seq, event_type, minute = int(rows["ingest_seq"].iat[at]), rows["event_type"].iat[at], rows["minute"].iat[at]
-    previous = state.get if state.exists else None
-    out = []
-    if previous is None or seq > previous[0]:
-        if previous is not None:
-            out.append((key[0], previous[1], previous[2], -1))
-        out.append((key[0], event_type, minute, 1))
-        state.update((seq, event_type, minute))
-    yield pd.DataFrame(out, columns=["entity_type", "event_type", "minute", "delta"])
+def identities_table(root: str) -> PieceTable:
+    """Event identities with their newest copy's event type and minute."""
+    return PieceTable(root, IDENTITY, ("ingest_seq",))
 
 
 def start_minute_rollup(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                         trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Count changes per (entity type, event type, minute), each identity counted once at its newest copy."""
+    """Keep the newest copy of every event identity; a copy that arrives later moves the count to its own minute and type."""
+    identities = identities_table(table)
     log = stream_table(spark, data_dir, "change_log").select(
         *IDENTITY, "event_type", "ingest_seq", bucket_start(F.col("occurred_at"), "Minute").alias("minute"))
-    deltas = log.groupBy(*IDENTITY).applyInPandasWithState(
-        _identity_delta, DELTA_SCHEMA, IDENTITY_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return with_trigger(writer, trigger).start(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        identities.add(latest_by(batch, IDENTITY, "ingest_seq"), batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            identities.compact(batch.sparkSession)
+
+    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, trigger).start()
 
 
 def read_minute_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts: the sum of the moves per group, groups left at zero dropped."""
-    return (spark.read.schema(DELTA_SCHEMA).parquet(table)
-            .groupBy("entity_type", "event_type", "minute").agg(F.sum("delta").cast("bigint").alias("events"))
-            .where(F.col("events") > 0))
+    """Current event counts per entity type, event type and minute."""
+    return (identities_table(table).current(spark).groupBy("entity_type", "event_type", "minute")
+            .agg(F.count("*").alias("events")))
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
