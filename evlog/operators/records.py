@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evlog.functions.json import ZERO_UUID
@@ -86,17 +86,10 @@ def is_stale(ts: Column, now, threshold_seconds: float) -> Column:
 def recent_keys(live: DataFrame) -> DataFrame:
     """Live keys whose version is one of the two highest live versions of their entity.
 
-    Two grouped maxima (the highest, then the highest below it) instead of a
-    per-entity ranking window, so a hot entity is reduced map-side.
+    Spark cuts each task's rows to two per entity before it shuffles them, so a hot entity is no burden.
     """
-    keys = live.select(*KEY)
-    top = keys.groupBy("entity_type", "entity_id").agg(F.max("version").alias("_v1"))
-    below = (keys.join(top, ["entity_type", "entity_id"]).where(F.col("version") < F.col("_v1"))
-             .groupBy("entity_type", "entity_id").agg(F.max("version").alias("_v2")))
-    bounds = top.join(below, ["entity_type", "entity_id"], "left")
-    return (keys.join(bounds, ["entity_type", "entity_id"])
-            .where((F.col("version") == F.col("_v1")) | (F.col("version") == F.col("_v2")))
-            .select(*KEY))
+    newest = Window.partitionBy("entity_type", "entity_id").orderBy(F.desc("version"))
+    return live.select(*KEY, F.row_number().over(newest).alias("_n")).where(F.col("_n") <= 2).select(*KEY)
 
 
 def record_json(live: DataFrame) -> Column:

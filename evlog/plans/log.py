@@ -75,14 +75,14 @@ def quarantine_faulted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     readable creation event resets it."""
     log = read_table(spark, data_dir, "change_log").select("ingest_seq", "entity_type", "entity_id", "event_type",
                                                            "payload")
-    rows = log.dropDuplicates(["ingest_seq"])
-    return quarantine(rows)
+    return quarantine(log)
 
 
 def quarantine(rows: DataFrame) -> DataFrame:
+    """`quarantine_faulted_keys` for given rows. Only whether a payload can be read is shuffled, not the payload."""
     error = ~J.is_object(J.parse(F.col("payload")))
     reset = F.col("event_type").endswith("Created")
-    staged = rows.select("ingest_seq", "entity_type", "entity_id", error.alias("is_error"), reset.alias("is_reset"))
+    staged = rows.select("ingest_seq", "entity_type", "entity_id", error.alias("is_error"), reset.alias("is_reset")).dropDuplicates(["ingest_seq"])
     # An unreadable row leaves the key faulted; a readable reset leaves it healthy; others change nothing.
     marker = (F.when(F.col("is_error"), F.struct(F.lit(True).alias("faulted")))
               .when(F.col("is_reset"), F.struct(F.lit(False).alias("faulted"))))

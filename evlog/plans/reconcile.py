@@ -188,7 +188,9 @@ def mark_dispatched(failures: DataFrame, taken_ids: DataFrame, now=DEFAULT_NOW)
 
 def expand(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Requests (entity_type, entity_id, full_history, targets) -> events to resend, or NOT_FOUND."""
-    first = D.first_writers(events.select("event_id", "entity_type", "entity_id", "version", "occurred_at")) \
+    asked = events.select("event_id", "entity_type", "entity_id", "version", "occurred_at").join(
+        requests.select("entity_type", "entity_id").distinct(), ["entity_type", "entity_id"], "left_semi")
+    first = D.first_writers(asked) \
         .where(F.col("is_first")).select("entity_type", "entity_id", "version", "event_id")
     latest = first.groupBy("entity_type", "entity_id").agg(F.max("version").alias("_max"))
     only_tracker = F.col("targets") == F.array(F.lit("VersionTracker"))

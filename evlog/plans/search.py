@@ -164,7 +164,8 @@ def search_order_documents(spark: SparkSession, data_dir: str, q: str | None = "
                            statuses: Sequence[str] | None = None, any_tags: Sequence[str] = (),
                            no_tags: Sequence[str] = (), gt: float | None = None, has_gt: bool = True,
                            lt: float | None = None, has_lt: bool = True, has_email: bool | None = None,
-                           with_items: bool | None = None, order: str | None = "-version", top: int = 10,
+                           with_items: bool | None = None, cities: Sequence[str] = (), streets: Sequence[str] = (),
+                           has_customer: bool | None = None, has_shipping_address: bool | None = None, order: str | None = "-version", top: int = 10,
                            skip: int = 0) -> DataFrame:
     """A full order search: structured filters ANDed, text alternatives, whitelisted sort, page and total.
 
@@ -178,7 +179,11 @@ def search_order_documents(spark: SparkSession, data_dir: str, q: str | None = "
         S.any_tag(doc, list(any_tags)),
         S.no_tag(doc, list(no_tags)),
         S.item_price(doc, gt, has_gt, lt, has_lt),
+        S.terms(F.col("doc.shippingAddress.city"), list(cities)),
+        S.terms(F.col("doc.shippingAddress.street"), list(streets)),
         S.has_field(doc, "customer.email", has_email),
+        S.has_field(doc, "customer.customerId", has_customer),
+        S.has_field(doc, "shippingAddress.country", has_shipping_address),
         S.has_items(doc, with_items),
     ]
     text = (q or "").strip()

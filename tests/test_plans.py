@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from evlog.plans import analytics, feed, reconcile, search
+from evlog.plans import analytics, domain, feed, log, reconcile, search
 
 
 def _plan(df) -> str:
@@ -43,3 +43,29 @@ def test_no_cartesian_products(spark, sf001):
                analytics.overview_kpis(spark, sf001), search.order_page_with_total(spark, sf001)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _shuffled(df) -> list[str]:
+    """Names and types of the columns that each shuffle of the plan carries."""
+    found, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.initialPlan())
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_shuffles_carry_no_documents_or_texts(spark, sf001):
+    for df in (search.order_text_search(spark, sf001), search.search_catalog_documents(spark, sf001), log.quarantine_faulted_keys(spark, sf001)):
+        carried = _shuffled(df)
+        assert carried and not any(word in schema for schema in carried for word in ("lineItems", "attachments", "payload", "variant"))
+    # Only the search for first writers moves parsed events; the plan names its one shuffle in every branch.
+    assert len({schema for schema in _shuffled(domain.validate_domain_events(spark, sf001)) if "variant" in schema}) == 1
+
+
+def test_recent_tier_is_cut_before_the_shuffle(spark, sf001):
+    plan = _plan(feed.tiered_record_lookup(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
