@@ -3,8 +3,9 @@
 A paragraph's words and word pairs go into a sparse multinomial logistic regression with one
 class per licence family and one for other text. It is trained on passages of the notices below
 and on paragraphs of the corpus itself. Corpus paragraphs that the training has not seen set the
-probability that a family needs: below it a paragraph is unknown. A prediction counts only if the
-paragraph also shares most of its word pairs with a notice of that family.
+probability that a notice needs. A family counts only if the paragraph also shares most of its
+word pairs with a notice of that family; a paragraph that reads like a notice and is confirmed by
+no family is one of an unknown licence.
 
 All work on the corpus is done by Spark's own SQL functions and ML library.
 """
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 
 from evlog.llm.store import stored, table
 
-#: Usual notices of each licence family.
+OTHER, UNKNOWN = "other", "unknown"
+#: Usual notices of each licence family, and of licences without a name among them.
 NOTICES = {
+    UNKNOWN: ["Licensed under the License", "Released under the License", "Distributed under the Software License, Version 1.0",
+              "This work is licensed under the Public License", "This program is made available under the terms of the License"],
     "Apache": ["Licensed under the Apache License, Version 2.0",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
                "SPDX-License-Identifier: Apache-2.0", "Distributed under the terms of the Apache Software License 2.0"],
@@ -47,11 +51,14 @@ NOTICES = {
                     "All rights reserved",
                     "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential"],
 }
-OTHER = "other"
 #: Corpus paragraphs that the classifier is trained and calibrated on.
 SAMPLE_ROWS = 4000
 #: Share of word pairs that a paragraph or a notice must have in common with the other.
 CONFIRMED = 0.6
+#: Share that a notice of an unknown licence has in common with some known one.
+ALIKE = 0.3
+#: Share of the corpus paragraphs held back from training that may look like a notice.
+MISTAKEN = 0.001
 
 
 def _words(text: Column) -> Column:
@@ -98,12 +105,12 @@ class LicenceModel:
         self.terms, self.regression, self.families, self.telling, self.least = terms, regression, families, telling, 0.5
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Adds family (the likeliest but for OTHER) and probability to rows with _terms."""
+        """Adds family (the likeliest but for OTHER), its probability and that of any family to rows with _terms."""
         chances = vector_to_array(F.col("_chances"))
         scored = self.regression.transform(self.terms.transform(rows)).withColumn("_chance", F.slice(chances, 2, len(self.families) - 1))
         best = F.array_max("_chance")
         names = F.array(*(F.lit(f) for f in self.families[1:]))
-        return (scored.withColumn("probability", best).withColumn("family", F.element_at(names, F.array_position("_chance", best).cast("int")))
+        return (scored.withColumn("probability", best).withColumn("any_family", 1 - chances[0]).withColumn("family", F.element_at(names, F.array_position("_chance", best).cast("int")))
                 .drop("_features", "_chances", "_raw", "_class", "_chance"))
 
 
@@ -128,23 +135,29 @@ def train(documents: DataFrame, rows: int = SAMPLE_ROWS) -> LicenceModel:
     common = plain.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count().where(F.col("count") > plain.count() / 200)
     words = notices.select(F.explode("_words").alias("word")).distinct().join(common, "word", "left_anti")
     fitted = LicenceModel(terms, model, families, sorted(r["word"] for r in words.collect()))
-    highest = fitted.predict(plain.where("_draw % 2 != 0")).agg(F.max("probability")).first()[0]
-    fitted.least = max(0.5, min(highest or 0.0, 0.9))
+    held = fitted.predict(_with_terms(plain.where("_draw % 2 != 0").select("paragraph"), fitted.telling))
+    limit = held.agg(F.percentile_approx("any_family", 1 - MISTAKEN)).first()[0]
+    fitted.least = max(0.5, limit or 0.0)
     return fitted
 
 
 def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """doc_id, place, family, probability, likeness and paragraph of every licence notice.
 
-    A document may hold several. Null and empty texts hold none.
+    A document may hold several. Null and empty texts hold none. A notice that no family confirms has the
+    family `unknown`; its probability is that of being a notice at all.
     """
-    likely = model.predict(_with_terms(paragraphs(documents), model.telling)).where(F.col("probability") >= model.least)
+    likely = model.predict(_with_terms(paragraphs(documents), model.telling)).where(F.col("any_family") >= model.least)
     own = F.array_distinct("_pairs")
     notices = F.create_map(*(x for f, texts in sorted(NOTICES.items())
                              for x in (F.lit(f), F.array(*(F.array_distinct(_pairs(_words(F.lit(t)))) for t in texts)))))
-    shared = F.transform(notices[F.col("family")], lambda n: F.size(F.array_intersect(own, n)) / F.greatest(F.least(F.size(n), F.size(own)), F.lit(1)))
-    return likely.withColumn("likeness", F.array_max(shared)).where(F.col("likeness") >= CONFIRMED).select(
-        "doc_id", "place", "family", "probability", "likeness", "paragraph")
+    likeness = lambda texts: F.array_max(F.transform(texts, lambda n: F.size(F.array_intersect(own, n)) / F.greatest(F.least(F.size(n), F.size(own)), F.lit(1))))
+    named = (F.col("probability") >= model.least) & (F.col("_own") >= CONFIRMED)
+    found = likely.withColumn("_own", likeness(notices[F.col("family")])).withColumn(
+        "likeness", F.when(named, F.col("_own")).otherwise(likeness(F.flatten(F.map_values(notices)))))
+    return found.where(named | (F.col("likeness") >= ALIKE)).select(
+        "doc_id", "place", F.when(named, F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(named, F.col("probability")).otherwise(F.col("any_family")).alias("probability"), "likeness", "paragraph")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

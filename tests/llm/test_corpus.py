@@ -125,5 +125,7 @@ def test_toxicity_of_held_out_documents(spark, sf001):
 def test_licence_notices(spark, sf001):
     model = train_licences(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text"), rows=300)
     docs = spark.createDataFrame([(1, "Some words.\nReleased under the MIT License.\nMore."), (2, "We took the license plate of the car."), (3, None),
-                                  (4, "Licensed under the Apache License, Version 2.0 (the \"License\")")], "doc_id long, text string")
-    assert {(r.doc_id, r.place, r.family) for r in find_licences(docs, model).collect()} == {(1, 1, "MIT"), (4, 0, "Apache")}
+                                  (4, "Licensed under the Apache License, Version 2.0 (the \"License\")"), (5, "Licensed under the ISC License\nx"),
+                                  (6, "This program is made available under the terms of the Eclipse Public License 2.0"), (7, "")], "doc_id long, text string")
+    assert {(r.doc_id, r.place, r.family) for r in find_licences(docs, model).collect()} == {
+        (1, 1, "MIT"), (4, 0, "Apache"), (5, 0, "unknown"), (6, 0, "unknown")}
