@@ -1,14 +1,13 @@
 """Removal of long word sequences that an earlier text already has.
 
-The texts' windows of `window` words are the edges of a de Bruijn graph, whose nodes are
-the sequences one word shorter. Most edges lie on unbranched paths, so the graph is built
-from paths (neighbouring windows with one anchor) and not from single edges:
+The texts' windows of `window` words are compared by way of anchors, the smallest hash among the
+short word sequences inside. Neighbouring windows with one anchor form a path:
 
 1. A path whose anchor occurs once in the corpus repeats nothing. One aggregation finds
    these; they are the bulk of a corpus and go no further.
 2. Equal paths compact to the one with the smallest coordinates (document, word). A path
-   that is alone with its anchor does not branch and is settled as a whole.
-3. Where an anchor has several paths the graph branches. The edges of these paths compact
+   that is alone with its anchor is settled as a whole.
+3. Where an anchor has several paths, texts agree in part. The windows of these paths compact
    one by one.
 
 Every window then has the coordinates of its first occurrence, and is a repeat anywhere else.
