@@ -199,7 +199,8 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
 
     firsts = classes.select(F.col("first").alias("doc_id")).distinct()
     alone = _candidates(documents.where("doc_id is not null"), length, percent)
-    wanted = firsts.join(alone, "doc_id", "left")
+    wanted = stored(firsts.join(alone, "doc_id", "left"), "signature-places")
+    forget_shuffles(documents.sparkSession)  # of all signatures, the largest of this job
 
     def gather(batches):
         for batch in text_slices(batches):
@@ -221,7 +222,7 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     # Texts are kept and not their sets, which take more room.
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         gather, "doc_id long, size long, least int, sketch binary, short array<long>, text string, signatures array<long>"), "shingle-sets")
-    forget_shuffles(documents.sparkSession)  # of all signatures, the largest of this job
+    discard(wanted)
     signed_ = sets.select("doc_id", "least", F.explode("signatures").alias("signature"))
     centre = signed_.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other")
     star = signed_.join(centre, "signature").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
