@@ -8,25 +8,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "evlog", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "evlog", shuffle_partitions: int | None = None,
                   driver_memory: str = "8g") -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE on, no UI.
 
-    In local mode the driver heap is the executors' heap too, so it is sized here.
+    In local mode the driver heap is the executors' heap too, so it is sized here. The number of
+    shuffle partitions, which a stream keeps for life, is the cluster's unless it is given.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evlog.operators.projection import json_payload, strict_path
