@@ -41,6 +41,18 @@ def test_readers_find_the_same_rows_before_and_after_folding(spark, table):
     assert len(table.current(spark).inputFiles()) == 1
 
 
+def test_backlog_leaves_the_same_pieces_as_single_micro_batches(spark, table):
+    table.add(spark.createDataFrame([("a", 9, "replaced")], SCHEMA), 3)
+    rows = [("a", 2, "first", 0), ("b", 1, "x", 0), ("a", 1, "late", 3), ("a", 2, "again", 12)]
+    table.add_backlog(spark.createDataFrame(rows, SCHEMA + ", batch_id int").repartition(3))
+    assert table._pieces(spark) == [0, 3, 12]
+    assert len(spark.read.parquet(f"{table.root}/pieces").inputFiles()) == 3
+    assert current(spark, table) == [("a", 2, "again", 3), ("b", 1, "x", 1)]
+    assert len(table.compact(spark)) == 3
+    table.add(spark.createDataFrame([("b", 4, "later")], SCHEMA), 13)
+    assert current(spark, table) == [("a", 2, "again", 3), ("b", 4, "later", 2)]
+
+
 def test_piece_that_arrives_during_folding_stays_in_force(spark, table, monkeypatch):
     table.add(spark.createDataFrame([("a", 1, "old"), ("b", 1, "x")], SCHEMA), 0)
     publish = PieceTable._publish
