@@ -3,109 +3,75 @@
 Two sets are linked when their intersection holds at least `percent` hundredths of their union.
 They then differ in few elements, and the pigeonhole principle finds every such pair:
 
-* Sets are sorted into bands by size. A set is indexed in its own band, and in the next one if a
-  set there may be similar to it.
-* A band splits the universe of n-gram hashes into more parts than similar sets have
-  differences, so some part is equal in both. Each part of a set gives one signature.
-* Where parts would hold too few elements to tell sets apart, it is cheaper to have half as many
-  parts and to index them with each element left out as well: some part then has at most one
-  difference. `allocation` picks the cheaper way for each band.
-
-Sets with a signature in common are compared in full. Equal sets are one set throughout. Since
-only components are wanted, the sets of a signature are first compared with one of them, and
-then only those that are still in different components with each other. Long sets that are
-similar share many signatures, so each leaves out its most crowded ones there.
+* Every set lists its n-grams in one order that holds for all sets. Similar sets have at least
+  `least_with_any` n-grams in common among the first ones, as many as `signatures` returns.
+* Any order finds all pairs. N-grams that are frequent in a part of the documents come last, so
+  that common lines and phrases bring few sets together.
+
+Sets that share so many first n-grams are compared in full. Equal sets are one set throughout.
+Since only components are wanted, the sets of an n-gram are first compared with one of them, and
+then only those that are still in different components with each other.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evlog.llm.graph import components
 from evlog.llm.sequences import LOWER, SPACED, U64, find_words, mix, running_sums, signed, stretch_hash, text_bytes
-from evlog.llm.store import discard, forget_shuffles, listed, stored, table, text_slices
-
-#: Each band's sizes reach up to GROWTH times its least size.
-GROWTH = 1.4
-#: Elements that a part should hold on average to be worth a signature of its own.
-SELECTIVE = 2.4
-#: So many parts without elements make a set index these, too.
-EMPTY = 3
-#: Shared signatures that tell similar sets from chance meetings.
+from evlog.llm.store import discard, forget_shuffles, stored, table, text_slices
+
+#: First n-grams that similar sets share at least, if they are not too small for it; of long sets one in PART of all.
+SHARED, PART = 20, 10
+#: So many of them are enough to tell similar sets from chance meetings; the most crowded others are left out.
 TELLING = 10
+#: One document in so many tells which n-grams are frequent, and so many n-grams are remembered at most.
+SAMPLED, REMEMBERED = 32, 400_000
 #: 64-bit words of the short sketch that goes along with signatures; it says nothing about sets of more than twice its bits.
 SHORT = 16
 
 
-class Band(NamedTuple):
-    number: int
-    least: int       # smallest size of the sets at home here
-    parts: int
-    spare: int       # parts that stay equal at least
-    leave_out: bool  # index parts with each element left out too
+class Frequent(NamedTuple):
+    """N-gram hashes that are frequent, ascending, and how frequent each one is (from 1)."""
+
+    hashes: np.ndarray
+    degree: np.ndarray
 
 
-@lru_cache(maxsize=None)
-def allocation(number: int, percent: int) -> Band:
-    """The cheapest split of a band: its signatures against how well they tell sets apart."""
-    least, beyond = int(6 * GROWTH ** number), int(6 * GROWTH ** (number + 1))
-    differences = (100 - percent) * 2 * (beyond - 1) // (100 + percent)
-    spare = EMPTY + differences // 12
-    if least / (differences + spare) >= SELECTIVE:
-        return Band(number, least, differences + spare, spare, False)
-    return Band(number, least, differences // 2 + 1, 1, True)
+def least_common(size: int, percent: int) -> int:
+    """How many elements a set of this size has in common with a similar one at least."""
+    return -(-size * percent // 100)
 
 
-def band_of(size: int) -> int:
-    number = 0
-    while size >= int(6 * GROWTH ** (number + 1)):
-        number += 1
-    return number
+def extra(size: int, percent: int) -> int:
+    """How many more signatures a set has than it can differ in from a similar one that is no larger."""
+    return min(max(SHARED, size // PART), least_common(size, percent))
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set of 64-bit hashes. Similar but unequal sets have one in common."""
-    size, out = len(elements), [elements[:0]]
+def signatures(elements: np.ndarray, percent: int, frequent: Frequent) -> np.ndarray:
+    """The first elements of a sorted set of 64-bit hashes: rare ones, then frequent ones.
+
+    Elements that two similar sets don't share can't keep all of the shared ones out of the beginning.
+    """
+    size = len(elements)
     if size * (100 - percent) < percent:  # even one more element is too much, so only equal sets are similar
-        return out[0]
-    home = band_of(size)
-    for number in (home, home + 1):
-        band = allocation(number, percent)
-        if number > home and 100 * size < percent * band.least:
-            break
-        part = ((elements >> U64(32)) * U64(band.parts) >> U64(32)).astype(np.int64)
-        sums = np.r_[U64(0), np.cumsum(mix(elements))]
-        edges = np.searchsorted(part, np.arange(band.parts + 1))
-        whole = sums[edges[1:]] - sums[edges[:-1]]
-        name = mix(np.arange(band.parts, dtype=U64) + U64(number << 32))
-        values = whole + name
-        if band.leave_out:
-            out += [values, whole[part] - mix(elements) + name[part]]
-            continue
-        # A small set differs from similar ones in less than the band allows, so its first parts suffice.
-        largest = min(100 * size // percent, int(6 * GROWTH ** (number + 1)) - 1)
-        enough = min(band.parts, (100 - percent) * (size + largest) // (100 + percent) + band.spare)
-        values, empty = values[:enough], (edges[1:] == edges[:-1])[:enough]
-        # Parts empty in both sets are equal but say nothing. They count only if all equal parts may be such.
-        out.append(values[~empty] if empty.sum() < EMPTY else values)
-    return np.unique(mix(np.concatenate(out)))
-
-
-def least_shared(size: int, percent: int) -> int:
-    """How many signatures a set of this size shares at least with a similar one that is no smaller."""
-    band = allocation(band_of(size), percent)
-    return 1 if band.leave_out else band.spare - EMPTY + 1
+        return elements[:0]
+    if len(frequent.hashes):
+        at = np.minimum(np.searchsorted(frequent.hashes, elements), len(frequent.hashes) - 1)
+        degree = np.where(frequent.hashes[at] == elements, frequent.degree[at], 0)
+        elements = elements[np.argsort(degree, kind="stable")]
+    return elements[:size - least_common(size, percent) + extra(size, percent)]
 
 
 def least_with_any(size: int, percent: int) -> int:
     """How many signatures a set of this size shares at least with any similar one."""
-    return min(least_shared(size, percent), least_shared(max(1, -(-size * percent // 100)), percent))
+    return extra(least_common(size, percent), percent)
 
 
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
@@ -123,19 +89,42 @@ def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets) if sets else np.zeros(0, U64)
 
 
-def _candidates(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document which of its signatures, by their place in order, no other one has: `alone`."""
+def most_alone(size: int, percent: int) -> int:
+    """How many signatures that no other set has a set may have at most if any is similar to it; -1 if none can be."""
+    if size * (100 - percent) < percent:
+        return -1
+    return size - least_common(size, percent) + extra(size, percent) - least_with_any(size, percent)
+
+
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([mix(s).sum() for s in sets], U64).view(np.int64)
+
+
+def frequent_ngrams(documents: DataFrame, length: int) -> Frequent:
+    """The n-grams that several of the sampled documents have, the most frequent ones if there are too many."""
+    def split(batches):
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([signed(_flat(shingle_sets(batch.column("text"), length))[1])], names=["ngram"])
+
+    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = some.mapInArrow(split, "ngram long").groupBy("ngram").count().where("count > 2")
+    rows = counts.orderBy(F.desc("count"), "ngram").limit(REMEMBERED).toArrow()
+    hashes, count = rows.column("ngram").to_numpy().view(U64), rows.column("count").to_numpy()
+    order = np.argsort(hashes)
+    return Frequent(hashes[order], np.log2(count[order]).astype(np.int8))
+
+
+def _alone(documents: DataFrame, length: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """Per set (`key1`) how many of its signatures no other set has: `alone`."""
     def sign(batches):
         for batch in text_slices(batches):
-            row, value = _flat([signatures(s, percent) for s in shingle_sets(batch.column("text"), length)])
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            yield pa.RecordBatch.from_arrays([signed(value), batch.column("doc_id").take(pa.array(row)), pa.array(place, pa.int32())],
-                                             names=["signature", "doc_id", "place"])
+            sets = shingle_sets(batch.column("text"), length)
+            row, value = _flat([signatures(s, percent, frequent.value) for s in sets])
+            yield pa.RecordBatch.from_arrays([signed(value), pa.array(set_keys(sets)[row])], names=["signature", "key1"])
 
-    rows = documents.select("doc_id", "text").mapInArrow(sign, "signature long, doc_id long, place int")
-    alone = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"),
-                                           F.min("place").alias("place")).where("n = 1")
-    return alone.groupBy("doc_id").agg(F.collect_list("place").alias("alone"))
+    rows = documents.select("text").mapInArrow(sign, "signature long, key1 long")
+    alone = rows.groupBy("signature").agg(F.min("key1").alias("key1"), F.max("key1").alias("other")).where("key1 = other")
+    return alone.groupBy("key1").agg(F.count("*").alias("alone"))
 
 
 def sketch(elements: np.ndarray, slots: int = 0) -> bytes:
@@ -187,36 +176,32 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     def measure(batches):
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), length)
-            key = [np.frombuffer(np.array([mix(s).sum(), mix(s ^ U64(0x5DEECE66D)).sum()], U64).tobytes(), np.int64) for s in sets]
-            known = np.array([len(s) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known), pa.array([k[0] for k in key], pa.int64()),
-                                              pa.array([k[1] for k in key], pa.int64())], names=["doc_id", "n_shingles", "key1", "key2"])
+            known = [len(s) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(known, pa.int64()), pa.array(set_keys(sets)), pa.array(set_keys([s ^ U64(0x5DEECE66D) for s in sets])),
+                 pa.array([most_alone(n, percent) for n in known], pa.int64())], names=["doc_id", "n_shingles", "key1", "key2", "most_alone"])
 
-    sizes = stored(documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, key1 long, key2 long"), "shingle-sizes")
+    sizes = stored(documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, key1 long, key2 long, most_alone long"), "shingle-sizes")
     named = sizes.where("doc_id is not null and n_shingles > 0")
-    classes = named.groupBy("key1", "key2", "n_shingles").agg(F.min("doc_id").alias("first"))
+    classes = named.groupBy("key1", "key2", "n_shingles").agg(F.min("doc_id").alias("first"), F.first("most_alone").alias("most_alone"))
     same = named.join(classes, ["key1", "key2", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    firsts = classes.select(F.col("first").alias("doc_id")).distinct()
-    alone = _candidates(documents.where("doc_id is not null"), length, percent)
-    wanted = stored(firsts.join(alone, "doc_id", "left"), "signature-places")
+    known = documents.where("doc_id is not null")
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_ngrams(known, length))
+    alone = _alone(known, length, percent, frequent)
+    wanted = stored(classes.join(alone, "key1", "left").where("coalesce(alone, 0) <= most_alone").select(F.col("first").alias("doc_id")).distinct(),
+                    "sets-to-compare")
     forget_shuffles(documents.sparkSession)  # of all signatures, the largest of this job
 
     def gather(batches):
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), length)
-            row, place = listed(batch.column("alone"))
-            cuts = np.searchsorted(row, np.arange(len(sets) + 1))
-            shared = []
-            for s, a, b in zip(sets, cuts, cuts[1:]):
-                names = signatures(s, percent)
-                shared.append(np.delete(names, place[a:b][place[a:b] < len(names)]))
-            rows = [i for i, names in enumerate(shared) if len(names)]
-            kept = batch.take(pa.array(rows, pa.int64()))
+            names = [signatures(s, percent, frequent.value) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [kept.column("doc_id"), pa.array([len(sets[i]) for i in rows], pa.int64()),
-                 pa.array([least_with_any(len(sets[i]), percent) for i in rows], pa.int32()), pa.array([sketch(sets[i]) for i in rows], pa.binary()),
-                 pa.array([np.frombuffer(sketch(sets[i], 64 * SHORT), np.int64) if len(sets[i]) <= 128 * SHORT else None for i in rows], pa.list_(pa.int64())), kept.column("text"), pa.array([shared[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([least_with_any(len(s), percent) for s in sets], pa.int32()), pa.array([sketch(s) for s in sets], pa.binary()),
+                 pa.array([np.frombuffer(sketch(s, 64 * SHORT), np.int64) if len(s) <= 128 * SHORT else None for s in sets], pa.list_(pa.int64())),
+                 batch.column("text"), pa.array([n.view(np.int64) for n in names], pa.list_(pa.int64()))],
                 names=["doc_id", "size", "least", "sketch", "short", "text", "signatures"])
 
     # Texts are kept and not their sets, which take more room.
@@ -231,21 +216,25 @@ def similar_documents(documents: DataFrame, length: int = 4, percent: int = 85)
     found = components(links)
     grouped = signed_.join(centre.select("signature"), "signature").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"), "least")
-    split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low != high")
-    # A set does without its most crowded signatures as long as it still shares TELLING others with similar ones.
-    crowded = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "signature"))
-    apart = (grouped.join(split.select("signature", "n"), "signature").withColumn("crowded", crowded).where(F.col("crowded") > F.col("least") - TELLING)
-             .withColumn("least", F.least("least", F.lit(TELLING))).drop("crowded", "n"))
+    split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                             F.sum(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 36))).alias("holders")).where("low != high")
+    # A set without enough shared signatures left has no similar one in another component. The others do without
+    # their most crowded signatures as long as they still share TELLING others with similar sets.
+    crowded = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "holders", "signature"))
+    apart = (grouped.join(split.select("signature", "n", "holders"), "signature").withColumn("crowded", crowded)
+             .withColumn("left", F.count("*").over(Window.partitionBy("doc_id"))).where((F.col("left") >= F.col("least")) & (F.col("crowded") > F.col("least") - TELLING))
+             .withColumn("least", F.least("least", F.lit(TELLING))))
+    # Signatures that the same sets have are one row with their number. What two sets have left out of them comes first for both.
+    apart = apart.groupBy("holders", "doc_id", "component", "least").agg(F.count("*").alias("n"))
     apart = stored(apart.join(sets.select("doc_id", "size", "short"), "doc_id"), "apart")
-    left, right = (apart.select("signature", *(F.col(c).alias(c + side) for c in ("doc_id", "component", "least", "size", "short"))) for side in "ab")
+    left, right = (apart.select("holders", *(F.col(c).alias(c + side) for c in ("doc_id", "component", "least", "n", "size", "short"))) for side in "ab")
     # The join itself leaves out pairs whose short sketches differ too much, so that few of them are made.
     differ = sum(F.bit_count(F.col("shorta")[i].bitwiseXOR(F.col("shortb")[i])) for i in range(SHORT))
-    near = left.join(right, (left["signature"] == right["signature"]) & (F.col("componenta") < F.col("componentb"))
+    near = left.join(right, (left["holders"] == right["holders"]) & (F.col("componenta") < F.col("componentb"))
                      & ((100 + percent) * F.coalesce(differ, F.lit(0)) <= (100 - percent) * (F.col("sizea") + F.col("sizeb")))
                      & (100 * F.least("sizea", "sizeb") >= percent * F.greatest("sizea", "sizeb")))
-    # The crowded signatures left out of two sets are the same ones where both have them, so similar sets still share enough.
     shared = near.groupBy(F.col("doc_ida").alias("a"), F.col("doc_idb").alias("b")).agg(
-        F.count("*").alias("n"), F.min(F.least("leasta", "leastb")).alias("least")).where("n >= least")
+        F.sum(F.least("na", "nb")).alias("n"), F.min(F.greatest("leasta", "leastb")).alias("least")).where("n >= least")
     rest = shared.select("a", "b").join(star, ["a", "b"], "left_anti")
     more = stored(_similar(rest, sets, length, percent), "similar")
     discard(sets)

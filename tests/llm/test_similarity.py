@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from evlog.llm import similarity
 from evlog.llm.graph import components
 from evlog.llm.similarity import similar_documents
 from evlog.llm.vectors import bucket_keys, linked_vectors
@@ -78,3 +79,36 @@ def test_recall_just_at_the_limit():
     b = 0.93 * a + np.sqrt(1 - 0.93 ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
     x, y = bucket_keys(a, 5, 2), bucket_keys(b, 5, 2)
     assert (x[..., None] == y[..., None, :]).any(axis=(1, 2, 3)).mean() > 0.95
+
+
+def test_long_documents_with_a_passage_in_common_are_not_compared(spark, monkeypatch):
+    draw = random.Random(8)  # made-up texts: one passage in all of them, and words of their own
+    passage = [f"p{draw.randrange(10**6)}" for _ in range(450)]
+    texts = [" ".join(passage + [f"w{draw.randrange(10**9)}" for _ in range(2550)]) for _ in range(12)]
+    compared, store = [], similarity.stored
+
+    def spy(rows, name):
+        kept = store(rows, name)
+        if "signatures" in kept.columns:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(similarity, "stored", spy)
+    got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(12)}
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_their_first_elements(percent):
+    draw = np.random.default_rng(4)
+    for size in (6, 9, 30, 200, 700, 3000):
+        for _ in range(20):
+            pool = np.unique(draw.integers(1, 1 << 63, 2 * size).astype(np.uint64))
+            least = similarity.least_common(size, percent)
+            a, b = np.sort(draw.permutation(pool)[:size]), None
+            b = np.sort(draw.permutation(a)[:least])  # the smallest similar set
+            some = np.sort(draw.permutation(pool)[:size // 2])
+            frequent = similarity.Frequent(some, draw.integers(1, 5, len(some)).astype(np.int8))
+            shared = np.intersect1d(*(similarity.signatures(s, percent, frequent) for s in (a, b)))
+            assert len(shared) >= max(similarity.least_with_any(len(s), percent) for s in (a, b))
