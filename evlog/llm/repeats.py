@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ from evlog.llm.sequences import (BYTE_VALUES, covered, ranges, running_sums, sig
 from evlog.llm.store import add_columns, listed, stored, table, text_slices
 
 ANCHOR = 24
-#: Text of places that are sorted together, and most of it in a batch of rows.
-SORTED_BYTES, BATCH_BYTES = 1 << 24, 1 << 22
+#: Text of places that are sorted together, how often that goes into a task, and most of it in a batch of rows.
+SORTED_BYTES, GROUPS_A_TASK, BATCH_BYTES = 1 << 24, 8, 1 << 22
+#: Bytes behind a window by which its places are sorted first, and how many times more are compared where these are equal.
+COMPARED, WIDER = 256, 8
 #: Corpus text per group of suffix arrays (its repeated passages are a part of that), and the most
 #: distinct passages that one anchor may bring into a group.
 GROUP_BYTES, MOST = 1 << 20, 4000
@@ -289,60 +292,110 @@ def _heads(regions: DataFrame, shortest: int, groups: int) -> DataFrame:
             .applyInArrow(search, "region long, start int"))
 
 
-def repeats_of_window(tails: list[bytes], before: list[int], copies: list[int], shortest: int) -> Iterator[tuple[int, int, int]]:
-    """(length, from, to) of the maximal repeats that begin with one window; `tails` follow it, in order.
+def repeats_of_window(common: list[int], sizes: list[int], before: list[int], copies: list[int], shortest: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """(length, from, to) of the maximal repeats that begin with one window and go on for less than `width` bytes.
 
-    before[i] is the byte before it, or -1 where a region begins. A region has other bytes on
-    both sides at each of its copies[i] places.
+    The places are in order of what follows: sizes[i] bytes, of which the first common[i] (`width`
+    at most) are those of the next place too. before[i] is the byte before the window, or -1 where
+    a region begins. A region has other bytes on both sides at each of its copies[i] places, so
+    it is a repeat itself, however long, unless another place has the same `width` bytes.
     """
-    common = [shortest + common_prefix(a, b) for a, b in zip(tails, tails[1:])]
     changes = [0]
     for a, b in zip(before, before[1:]):
         changes.append(changes[-1] + (a != b or a < 0))
-    for length, begin, end in prefix_intervals(common, shortest):
-        if changes[end - 1] > changes[begin]:
+    for length, begin, end in prefix_intervals([shortest + c for c in common], shortest):
+        if length < shortest + width and changes[end - 1] > changes[begin]:
             yield length, begin, end
-    for i, tail in enumerate(tails):
-        if copies[i] > 1 and before[i] < 0 and shortest + len(tail) > max(common[max(i - 1, 0):i + 1], default=0):
-            yield shortest + len(tail), i, i + 1
+    for i, size in enumerate(sizes):
+        if copies[i] > 1 and before[i] < 0 and min(size, width) > max(common[max(i - 1, 0):i + 1], default=-1):
+            yield shortest + size, i, i + 1
 
 
-def _sorted_places(regions: DataFrame, shortest: int, groups: int) -> DataFrame:
-    """`repeat_groups` with places in distinct regions; `starts` lists those of each region."""
+REPEATS = "array<struct<repeat_id long, length int, last long>>"
+
+
+def _sorted_places(regions: DataFrame, shortest: int, width: int, groups: int, tasks: int) -> DataFrame:
+    """Places in distinct regions, in order of their window and the `width` bytes behind it.
+
+    `places` lists those of each region, with the rank that equal ones share so far and the
+    repeats named there. Places that still have the same bytes as another share a rank again, and
+    repeats that go on for `width` bytes or more are left to a wider search. For these places
+    `behind` tells how many bytes of their region follow the window; it is null for all others.
+    """
     def tails(batches):
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            rows, starts = listed(batch.column("starts"))
-            at, raw = offsets[rows] + starts, data.tobytes()
-            windows = stretch_hash(running_sums(BYTE_VALUES[data]), at, at + shortest)
-            part = np.cumsum(offsets[rows + 1] - at) // BATCH_BYTES
+            rows, places = pc.list_parent_indices(batch.column("places")).to_numpy(), pc.list_flatten(batch.column("places"))
+            starts, copies = pc.struct_field(places, "start").to_numpy(), batch.column("n").to_numpy()[rows]
+            at, end, raw = offsets[rows] + starts, offsets[rows + 1], data.tobytes()
+            windows, behind = stretch_hash(running_sums(BYTE_VALUES[data]), at, at + shortest), end - at - shortest
+            # A region with copies may be a repeat as a whole, which is named after all its bytes.
+            end = np.where((starts == 0) & (copies > 1), end, np.minimum(end, at + shortest + width))
+            part = np.cumsum(end - at) // BATCH_BYTES
             for i in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                some = places.take(pa.array(i))
                 yield pa.RecordBatch.from_arrays(
-                    [signed(windows[i]), pa.array(np.where(starts[i] == 0, -1, data[at[i] - 1].astype(np.int32)), pa.int32()),
-                     batch.column("n").take(pa.array(rows[i])), batch.column("region").take(pa.array(rows[i])), pa.array(starts[i], pa.int32()),
-                     pa.array([raw[a + shortest:b] for a, b in zip(at[i].tolist(), offsets[rows[i] + 1].tolist())], pa.binary())],
-                    names=["window", "before", "n", "region", "start", "tail"])
+                    [signed(windows[i]), pc.struct_field(some, "rank"), pc.struct_field(some, "repeats"),
+                     pa.array(np.where(starts[i] == 0, -1, data[at[i] - 1].astype(np.int32)), pa.int32()),
+                     pa.array(copies[i]), batch.column("region").take(pa.array(rows[i])), pa.array(starts[i], pa.int32()),
+                     pa.array(behind[i], pa.int32()), pa.array([raw[a + shortest:b] for a, b in zip(at[i].tolist(), end[i].tolist())], pa.binary())],
+                    names=["window", "rank", "repeats", "before", "n", "region", "start", "behind", "tail"])
 
     def search(rows: pa.Table) -> pa.Table:
-        window, text = rows.column("window").to_numpy(), rows.column("tail").to_pylist()
-        keys = window.tolist()
-        order = sorted(range(len(text)), key=lambda i: (keys[i], text[i]))
-        rows, window, text = rows.drop_columns("tail").take(order), window[order], [text[i] for i in order]
-        before, copies = rows.column("before").to_pylist(), rows.column("n").to_pylist()
-        cuts = [0, *(np.flatnonzero(np.diff(window)) + 1).tolist(), len(window)]
+        text = rows.column("tail").to_pylist()
+        keys = list(zip(rows.column("window").to_pylist(), rows.column("rank").to_pylist(), text))
+        order = sorted(range(len(text)), key=keys.__getitem__)
+        rows, text = rows.drop_columns("tail").take(order).combine_chunks(), [text[i] for i in order]
+        window, base = rows.column("window").to_numpy(), rows.column("rank").to_numpy()
+        before, copies, sizes = rows.column("before").to_pylist(), rows.column("n").to_pylist(), [len(t) for t in text]
+        new = np.r_[True, (np.diff(window) != 0) | (np.diff(base) != 0)]
+        cuts = [*np.flatnonzero(new).tolist(), len(window)]
+        common = [-1 if cut else min(common_prefix(a, b), width) for a, b, cut in zip(text, text[1:], new[1:].tolist())]
         found = [(a + i, int.from_bytes(blake2b(text[a + i][:length - shortest], digest_size=8, key=window[a].tobytes()).digest(), "big", signed=True),
-                  length, j - 1)  # ranks count within the window
-                 for a, b in zip(cuts, cuts[1:]) for length, i, j in repeats_of_window(text[a:b], before[a:b], copies[a:b], shortest)]
-        first, name, length, last = np.array(sorted(found), np.int64).reshape(-1, 4).T
-        repeats = pa.StructArray.from_arrays([pa.array(name), pa.array(length, pa.int32()), pa.array(last)], ["repeat_id", "length", "last"])
+                  length, int(base[a]) + j - 1)  # ranks count within the window
+                 for a, b in zip(cuts, cuts[1:])
+                 for length, i, j in repeats_of_window(common[a:b - 1], sizes[a:b], before[a:b], copies[a:b], shortest, width)]
+        at = np.arange(len(window))
+        begin = np.maximum.accumulate(np.where(new, at, 0))
+        # What was named at places that were equal so far belongs to the first of them.
+        named = rows.column("repeats").combine_chunks()
+        held = pc.list_flatten(named)
+        earlier = [begin[pc.list_parent_indices(named).to_numpy()], *(pc.struct_field(held, k).to_numpy() for k in ("repeat_id", "length", "last"))]
+        first, name, length, last = np.c_[np.array(found, np.int64).reshape(-1, 4).T, np.array(earlier, np.int64)]
+        by = np.lexsort((last, length, name, first))
+        repeats = pa.StructArray.from_arrays([pa.array(name[by]), pa.array(length[by], pa.int32()), pa.array(last[by])], ["repeat_id", "length", "last"])
         ends = np.r_[0, np.cumsum(np.bincount(first, minlength=len(window)))]
-        return pa.table({"window": window, "rank": np.arange(len(window)) - np.repeat(cuts[:-1], np.diff(cuts)), "region": rows.column("region"),
-                         "start": rows.column("start"), "repeats": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), repeats)})
+        same = np.r_[False, np.array(common, np.int64) >= width, False]
+        return pa.table({"window": window, "rank": base + np.maximum.accumulate(np.where(same[:-1], 0, at)) - begin, "region": rows.column("region"),
+                         "start": rows.column("start"), "repeats": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), repeats),
+                         "behind": pa.array(rows.column("behind").to_numpy(), pa.int32(), mask=~(same[:-1] | same[1:]))})
 
-    rows = regions.select("region", "n", "text", "starts").mapInArrow(
-        tails, "window long, before int, n long, region long, start int, tail binary")
-    return (rows.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(groups))).groupBy("part")
-            .applyInArrow(search, "window long, rank long, region long, start int, repeats array<struct<repeat_id long, length int, last long>>"))
+    rows = regions.select("region", "n", "text", "places").mapInArrow(
+        tails, f"window long, rank long, repeats {REPEATS}, before int, n long, region long, start int, behind int, tail binary")
+    return (rows.withColumn("part", F.pmod(F.xxhash64("window", "rank"), F.lit(groups))).repartition(tasks, "part").groupBy("part")
+            .applyInArrow(search, f"window long, rank long, region long, start int, repeats {REPEATS}, behind int"))
+
+
+def _ranked_places(distinct: DataFrame, heads: DataFrame, size: int, shortest: int) -> DataFrame:
+    """`repeat_groups` with places in distinct regions, `size` bytes in all; `heads` are the places.
+
+    Most places differ soon behind their window. Only those that don't are compared further.
+    """
+    left = heads.select("region", "start", F.lit(0).cast("long").alias("rank"), F.array().cast(REPEATS).alias("repeats"))
+    width, settled = COMPARED, None
+    total = heads.count() * width
+    while settled is None or total:
+        # Tails of one text compress so well that shuffled bytes don't tell how much a task has to cut or sort.
+        groups = 1 + (size + total) // SORTED_BYTES
+        tasks = max(1 + groups // GROUPS_A_TASK, min(groups, distinct.sparkSession.sparkContext.defaultParallelism))
+        places = left.repartition(tasks, "region").groupBy("region").agg(F.collect_list(F.struct("start", "rank", "repeats")).alias("places"))
+        searched = distinct.repartition(tasks, "region").join(places, "region")
+        found = stored(_sorted_places(searched, shortest, width, groups, tasks), "sorted-places")
+        done, left = found.where("behind is null").drop("behind"), found.where("behind is not null")
+        settled = done if settled is None else settled.union(done)
+        width *= WIDER
+        total = left.agg(F.sum(F.least("behind", F.lit(width)))).first()[0]
+    return settled
 
 
 def repeat_groups(documents: DataFrame, shortest: int = 200) -> DataFrame:
@@ -363,12 +416,9 @@ def repeat_groups(documents: DataFrame, shortest: int = 200) -> DataFrame:
     regions = _regions(_marked(documents.select("doc_id", "text"), shortest), shortest)
     regions = stored(regions.withColumn("place", F.monotonically_increasing_id()), "repeated-regions")
     distinct = stored(regions.groupBy("region").agg(F.first("text").alias("text"), F.count("*").alias("n"), F.min("place").alias("place")), "distinct-regions")
-    size = F.octet_length("text").cast("long")
-    heads = _heads(distinct, shortest, 1 + 8 * (distinct.agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES)
-    heads = stored(heads.groupBy("region").agg(F.collect_list("start").alias("starts")), "repeat-starts")
-    searched = distinct.join(heads, "region")
-    total = searched.agg(F.sum(size * F.size("starts"))).first()[0] or 0
-    found = _sorted_places(searched, shortest, 1 + total // SORTED_BYTES)
+    size = distinct.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    heads = stored(_heads(distinct, shortest, 1 + 8 * size // GROUP_BYTES), "repeat-starts")
+    found = _ranked_places(distinct, heads, size, shortest)
     places = regions.select("region", "doc_id", F.col("start").alias("begin"), "place").join(
         distinct.select("region", F.col("place").alias("named")), "region")
     return found.join(places, "region").select(

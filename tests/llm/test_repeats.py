@@ -92,6 +92,39 @@ def test_every_maximal_repeat_has_all_its_places(spark, most, monkeypatch):
     assert sorted((len(t), at) for t, at in want.items()) == sorted((length, sorted(at)) for (_, length), at in got.items())
 
 
+def test_places_that_stay_equal_for_long_are_compared_further(spark, monkeypatch):
+    """Texts that share a beginning, an end or all but one letter, with few bytes compared at a time."""
+    monkeypatch.setattr(repeats, "COMPARED", 4)
+    monkeypatch.setattr(repeats, "WIDER", 3)
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcd", k=n))
+    base = text(300)
+    rows = [base, base, base[:200], base[:200], "x" + base[:204], *(base[:at] + "X" + base[at + 1:] for at in range(40, 300, 9)),
+            *(text(20) + base[100:100 + n] + text(20) for n in (44, 45, 52, 53, 76, 77)), "z" * 120, base[:40] + base[:44]]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    got = defaultdict(list)
+    for r in occurrences(repeat_groups(documents, 40)).collect():
+        got[r.repeat_id, r.length].append((r.doc_id, r.start))
+    want = all_maximal_repeats({i: t.encode() for i, t in enumerate(rows)}, 40)
+    assert sorted((len(t), at) for t, at in want.items()) == sorted((length, sorted(at)) for (_, length), at in got.items())
+
+
+def test_places_are_dealt_by_their_bytes(spark, monkeypatch):
+    """Texts of one letter compress to almost nothing, but have to be sorted in full."""
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 1000)
+    tasks, stored = [], repeats.stored
+
+    def counted(rows, name):
+        if name == "sorted-places":
+            tasks.append(rows.rdd.getNumPartitions())
+        return stored(rows, name)
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    documents = spark.createDataFrame([(i, "z" * 500 + "abc"[i]) for i in range(3)], "doc_id long, text string")
+    repeat_groups(documents, 40).count()
+    assert tasks and tasks[0] >= 10
+
+
 def test_empty_table_and_rows_without_id(spark, documents):
     assert cut_repeats(documents.limit(0)).count() == cut_repeated_bytes(documents.limit(0)).count() == repeat_groups(documents.limit(0)).count() == 0
     text = " ".join(map(str, range(60)))
